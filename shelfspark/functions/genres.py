@@ -18,6 +18,9 @@ from pyspark.sql import functions as F
 # Python's whitespace class for str patterns, as a Java character class.
 PY_SPACE = r"[\t\n\x0B\f\r\x1C-\x1F \x85\xA0\u1680\u2000-\u200A\u2028\u2029\u202F\u205F\u3000]"
 
+# The same class in the syntax of RE2-style engines (used by SQL checks).
+PY_SPACE_RE2 = r"[\t\n\x0B\f\r\x1C-\x1F \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+
 # A found page: the home-icon header followed by a breadcrumb with a link.
 FOUND_PATTERN = r"(?d)red/home.gif.+?<li>.+?<li>" + PY_SPACE + r"+?<a.+?>(.+?)</a>"
 FOUND_PREFIX = "red/home"

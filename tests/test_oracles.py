@@ -17,7 +17,7 @@ def _cases():
     for info in pkgutil.iter_modules(plans_pkg.__path__):
         module = importlib.import_module(f"shelfspark.plans.{info.name}")
         for name, fn in inspect.getmembers(module, inspect.isfunction):
-            if fn.__module__ != module.__name__:
+            if fn.__module__ != module.__name__ or name.startswith("_"):
                 continue
             sql = getattr(module, f"{name.upper()}_SQL", None)
             if sql is not None:
