@@ -10,13 +10,19 @@ leave the JVM.
 
 from __future__ import annotations
 
+import sys
 from html.parser import HTMLParser
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# Ship this module's code with the UDF so Python workers need not have the
+# package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # Links to subject pages inside a breadcrumb start with this path.
 SUBJECT_HREF_PREFIX = "/search/books/subject/"
 

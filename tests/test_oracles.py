@@ -10,12 +10,18 @@ import pkgutil
 import pytest
 
 import shelfspark.plans as plans_pkg
+import shelfspark.streaming.jobs as streaming_jobs
 from tests.oracle import assert_same_rows
 
 
-def _cases():
+def _modules():
     for info in pkgutil.iter_modules(plans_pkg.__path__):
-        module = importlib.import_module(f"shelfspark.plans.{info.name}")
+        yield importlib.import_module(f"shelfspark.plans.{info.name}")
+    yield streaming_jobs
+
+
+def _cases():
+    for module in _modules():
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             if fn.__module__ != module.__name__ or name.startswith("_"):
                 continue
