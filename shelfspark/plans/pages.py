@@ -16,6 +16,7 @@ from shelfspark.operators import pages as ops
 from shelfspark.operators.ratings import rating_stats_by
 from shelfspark.operators.tags import top_tags_per_book as top_named_tags
 from shelfspark.sources.sinks import write_documents, write_enriched_lines
+from shelfspark.sources.lines import scan_keyed_lines
 from shelfspark.sources.tables import read_table
 
 # Default search address for the retry list: the caller supplies the real
@@ -94,11 +95,17 @@ def books_with_genre(spark: SparkSession, base_dir: str) -> DataFrame:
     return ops.attach_settled(books, "isbn", _settled(spark, base_dir))
 
 
-def isbn_genre_enrichment(spark: SparkSession, base_dir: str, output: str | None = None) -> DataFrame:
+def isbn_genre_enrichment(spark: SparkSession, base_dir: str, output: str | None = None,
+                          lines_path: str | None = None) -> DataFrame:
     """Every export line with the genre of its ISBN: ``value`` is the line, a
-    tab and the genre. With ``output`` the value lines replace the text folder
-    there; the result depends only on the inputs, so a rerun gives the same files."""
-    lines = read_table(spark, base_dir, "book_lines").withColumn("isbn", ops.line_isbn("line"))
+    tab and the genre. Lines come from the ``book_lines`` table or, with
+    ``lines_path``, from a raw text export. With ``output`` the value lines
+    replace the text folder there; the result depends only on the inputs, so
+    a rerun after a stop gives the same files."""
+    if lines_path:
+        lines = scan_keyed_lines(spark, lines_path).select("line", "isbn")
+    else:
+        lines = read_table(spark, base_dir, "book_lines").withColumn("isbn", ops.line_isbn("line"))
     enriched = ops.attach_settled(lines, "isbn", _settled(spark, base_dir))
     result = enriched.select(F.concat(F.col("line"), F.lit("\t"), F.col("genre")).alias("value"),
                              "isbn", "status", "genre")

@@ -165,3 +165,21 @@ def test_tag_name_folding_groups(spark, odd_dir):
     assert got == {k: (sorted(i), sorted(n), len(i)) for k, (i, n) in want.items()}
     assert fold_tag_name_py("Ｆiction") == fold_tag_name_py(" fiction ") == "fiction"
     assert fold_tag_name_py("Science  Fiction") == fold_tag_name_py("science-fiction")
+
+
+def test_text_export_round_trip(spark, tmp_out, sf001):
+    from shelfspark.plans import pages
+    from shelfspark.sources.lines import scan_keyed_lines
+    lines = [r.line for r in read_table(spark, sf001, "book_lines").collect()]
+    path = os.path.join(tmp_out, "books2.txt")
+    with open(path, "w", encoding="utf-8", newline="") as f:
+        f.write("\n".join(lines) + "\n")
+    scanned = scan_keyed_lines(spark, path)
+    assert sorted(r.line for r in scanned.collect()) == sorted(lines)
+    out = os.path.join(tmp_out, "booksout")
+    from_text = pages.isbn_genre_enrichment(spark, sf001, output=out, lines_path=path)
+    from_table = pages.isbn_genre_enrichment(spark, sf001)
+    assert sorted(from_text.collect()) == sorted(from_table.collect())
+    pages.isbn_genre_enrichment(spark, sf001, output=out, lines_path=path)
+    written = sorted(r.value for r in spark.read.option("lineSep", "\n").text(out).collect())
+    assert written == sorted(r.value for r in from_table.collect())
