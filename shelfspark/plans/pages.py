@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfspark.functions.genres import FOUND, NOT_FOUND, PY_SPACE_RE2, THROTTLED
+from shelfspark.functions.genres import (FOUND, GENRE_STEPS, NOT_FOUND, PY_SPACE, PY_SPACE_RE2,
+                                         THROTTLED)
 from shelfspark.functions.ratings import is_valid_vote
 from shelfspark.operators import pages as ops
 from shelfspark.operators.ratings import rating_stats_by
@@ -51,6 +52,63 @@ settled AS (
   FROM classified WHERE status <> 'throttled' GROUP BY isbn)"""
 
 
+def _re2(pattern: str) -> str:
+    """A Java pattern of the clean-up as an RE2 pattern inside a SQL literal."""
+    return pattern.replace("(?d)", "").replace(PY_SPACE, PY_SPACE_RE2).replace("'", "''")
+
+
+def _genre_sql(text: str) -> str:
+    for pattern, replacement in GENRE_STEPS:
+        text = f"regexp_replace({text}, '{_re2(pattern)}', '{replacement}', 'g')"
+    return f"nullif({text}, '')"
+
+
+def _decode_sql(x: str) -> str:
+    return f"replace(replace({x}, '&gt;', '>'), '&amp;', '&')"
+
+
+# The breadcrumb pipeline for flat lists (no nested lists or comments inside
+# the breadcrumb, entities limited to &gt; and &amp;), in DuckDB's dialect.
+_PATH_UL = '<ul class="(?:[^"]* )?path(?: [^"]*)?"[^>]*>'
+_JOINED_NODES = "coalesce(array_to_string(list_transform(nodes, lambda x: x || chr(10)), ''), '')"
+_OUTCOMES_SQL = _CLASSIFIED_SQL.replace("  SELECT isbn, attempt, fetched_at,",
+                                        "  SELECT isbn, attempt, fetched_at, html,") + f""",
+crumbs AS (
+  SELECT *, regexp_matches(html, '{_PATH_UL}') AS has_list,
+         regexp_extract(html, '(?s){_PATH_UL}(.*?)</ul>', 1) AS inner_html
+  FROM classified),
+parsed AS (
+  SELECT isbn, attempt, fetched_at, status, has_list,
+         CASE WHEN has_list THEN list_transform(list_filter(regexp_split_to_array(inner_html, '<[^>]*>'),
+                                                            lambda x: x <> ''), lambda x: {_decode_sql('x')}) END AS nodes,
+         CASE WHEN has_list THEN list_transform(
+                regexp_extract_all(inner_html, '(?s)<a href="/search/books/subject/[^"]*"[^>]*>(.*?)</a>', 1),
+                lambda x: {_decode_sql("regexp_replace(x, '<[^>]*>', '', 'g')")}) END AS subjects,
+         CASE WHEN has_list THEN list_transform(
+                regexp_extract_all(inner_html, '<a href="/search/books/subject/([^"]*)"', 1),
+                lambda x: CASE WHEN regexp_full_match(x, '[0-9]+') THEN CAST(x AS BIGINT) END) END AS subject_ids
+  FROM crumbs),
+outcomes AS (
+  SELECT isbn, attempt, fetched_at, status, has_list, nodes, subject_ids,
+         CASE WHEN status = 'found' THEN coalesce({_genre_sql(_JOINED_NODES)}, 'NA') END AS genre,
+         CASE WHEN status = 'found' THEN subjects END AS subjects,
+         subjects AS all_subjects
+  FROM parsed),
+settled_outcomes AS (
+  SELECT isbn, arg_min(attempt, attempt) AS attempt, arg_min(status, attempt) AS status,
+         arg_min(genre, attempt) AS genre, arg_min(subjects, attempt) AS subjects
+  FROM outcomes WHERE status <> 'throttled' GROUP BY isbn),
+books_with_genre AS (
+  SELECT b.book_id, b.isbn,
+         CASE WHEN b.isbn IS NULL OR b.isbn = '' THEN 'no_isbn' ELSE coalesce(s.status, 'pending') END AS status,
+         CASE WHEN b.isbn <> '' AND s.status = 'found' THEN s.genre ELSE 'NA' END AS genre
+  FROM books b LEFT JOIN settled_outcomes s ON b.isbn = s.isbn),
+segments AS (
+  SELECT DISTINCT book_id, g AS genre FROM (
+    SELECT book_id, unnest(string_split(genre, ',')) AS g FROM books_with_genre WHERE status = 'found')
+  WHERE g <> '')"""
+
+
 def page_classification(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each stored response as found, throttled or not_found."""
     return ops.classify_pages(_pages(spark, base_dir)).select("isbn", "attempt", "status")
@@ -66,6 +124,12 @@ def page_breadcrumbs(spark: SparkSession, base_dir: str) -> DataFrame:
                          F.when(F.col("bc.has_list"), F.col("bc.nodes")).alias("nodes"))
 
 
+PAGE_BREADCRUMBS_SQL = "WITH" + _OUTCOMES_SQL + """
+SELECT isbn, attempt, nodes FROM outcomes
+"""
+
+
+
 def page_subject_links(spark: SparkSession, base_dir: str) -> DataFrame:
     """Subject link labels and ids of each page's breadcrumb list."""
     parsed = ops.with_breadcrumbs(_pages(spark, base_dir))
@@ -74,12 +138,24 @@ def page_subject_links(spark: SparkSession, base_dir: str) -> DataFrame:
                     F.col("bc.subject_ids").alias("subject_ids")))
 
 
+PAGE_SUBJECT_LINKS_SQL = "WITH" + _OUTCOMES_SQL + """
+SELECT isbn, attempt, all_subjects AS subjects, subject_ids FROM outcomes WHERE has_list
+"""
+
+
+
 def page_genres(spark: SparkSession, base_dir: str) -> DataFrame:
     """The comma-separated genre path of each found page."""
     outcomes = ops.page_outcomes(_pages(spark, base_dir))
     return outcomes.where(F.col("status") == FOUND).select("isbn", "attempt", "genre")
 
 
+PAGE_GENRES_SQL = "WITH" + _OUTCOMES_SQL + """
+SELECT isbn, attempt, genre FROM outcomes WHERE status = 'found'
+"""
+
+
+
 def settled_isbn_attempts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per ISBN, the first response that was not throttled."""
     settled = ops.settle(ops.classify_pages(_pages(spark, base_dir)).drop("html"))
@@ -95,6 +171,12 @@ def books_with_genre(spark: SparkSession, base_dir: str) -> DataFrame:
     return ops.attach_settled(books, "isbn", _settled(spark, base_dir))
 
 
+BOOKS_WITH_GENRE_SQL = "WITH" + _OUTCOMES_SQL + """
+SELECT * FROM books_with_genre
+"""
+
+
+
 def isbn_genre_enrichment(spark: SparkSession, base_dir: str, output: str | None = None,
                           lines_path: str | None = None) -> DataFrame:
     """Every export line with the genre of its ISBN: ``value`` is the line, a
@@ -114,6 +196,17 @@ def isbn_genre_enrichment(spark: SparkSession, base_dir: str, output: str | None
     return result
 
 
+ISBN_GENRE_ENRICHMENT_SQL = "WITH" + _OUTCOMES_SQL + """,
+lines AS (SELECT line, nullif(string_split(line, chr(9))[5], '') AS isbn FROM book_lines),
+e AS (SELECT l.line, l.isbn,
+             CASE WHEN l.isbn IS NULL THEN 'no_isbn' ELSE coalesce(s.status, 'pending') END AS status,
+             CASE WHEN s.status = 'found' THEN s.genre ELSE 'NA' END AS genre
+      FROM lines l LEFT JOIN settled_outcomes s ON l.isbn = s.isbn)
+SELECT line || chr(9) || genre AS value, isbn, status, genre FROM e
+"""
+
+
+
 def pending_isbn_lookups(spark: SparkSession, base_dir: str,
                          prefix: str = DEFAULT_SEARCH_PREFIX,
                          suffix: str = DEFAULT_SEARCH_SUFFIX) -> DataFrame:
@@ -200,6 +293,14 @@ def subject_label_frequency(spark: SparkSession, base_dir: str) -> DataFrame:
             .groupBy("subject").agg(F.count_distinct("isbn").alias("n_isbns")))
 
 
+SUBJECT_LABEL_FREQUENCY_SQL = "WITH" + _OUTCOMES_SQL + """
+SELECT subject, count(DISTINCT isbn) AS n_isbns
+FROM (SELECT isbn, unnest(subjects) AS subject FROM settled_outcomes WHERE status = 'found')
+GROUP BY subject
+"""
+
+
+
 def genre_frequency(spark: SparkSession, base_dir: str) -> DataFrame:
     """How many ISBNs settle on each genre path, with its first segment."""
     settled = _settled(spark, base_dir).where(F.col("status") == FOUND)
@@ -207,6 +308,13 @@ def genre_frequency(spark: SparkSession, base_dir: str) -> DataFrame:
             .withColumn("first_segment", F.substring_index("genre", ",", 1)))
 
 
+GENRE_FREQUENCY_SQL = "WITH" + _OUTCOMES_SQL + """
+SELECT genre, count(DISTINCT isbn) AS n_isbns, split_part(genre, ',', 1) AS first_segment
+FROM settled_outcomes WHERE status = 'found' GROUP BY genre
+"""
+
+
+
 def _segments(spark, base_dir) -> DataFrame:
     return ops.genre_segments(books_with_genre(spark, base_dir))
 
@@ -222,6 +330,12 @@ def genre_book_documents(spark: SparkSession, base_dir: str, output: str | None
     return docs
 
 
+GENRE_BOOK_DOCUMENTS_SQL = "WITH" + _OUTCOMES_SQL + """
+SELECT genre, list(book_id ORDER BY book_id) AS book_ids, count(*) AS n_books FROM segments GROUP BY genre
+"""
+
+
+
 def ratings_by_genre(spark: SparkSession, base_dir: str) -> DataFrame:
     """Valid votes, books and mean vote per genre segment."""
     per_book = (read_table(spark, base_dir, "ratings").where(is_valid_vote())
@@ -231,6 +345,14 @@ def ratings_by_genre(spark: SparkSession, base_dir: str) -> DataFrame:
                  (F.sum("s") / F.sum("n")).alias("mean_rating")))
 
 
+RATINGS_BY_GENRE_SQL = "WITH" + _OUTCOMES_SQL + """
+SELECT s.genre, count(*) AS n_ratings, count(DISTINCT r.book_id) AS n_books, avg(r.rating) AS mean_rating
+FROM ratings r JOIN segments s USING (book_id) WHERE r.rating BETWEEN 1 AND 5
+GROUP BY s.genre
+"""
+
+
+
 def user_genre_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per user and genre segment: valid votes, books and mean vote."""
     per_pair = (read_table(spark, base_dir, "ratings").where(is_valid_vote())
@@ -241,6 +363,15 @@ def user_genre_profile(spark: SparkSession, base_dir: str) -> DataFrame:
                  (F.sum("s") / F.sum("n")).alias("mean_rating")))
 
 
+USER_GENRE_PROFILE_SQL = "WITH" + _OUTCOMES_SQL + """
+SELECT r.user_id, s.genre, count(*) AS n_ratings, count(DISTINCT r.book_id) AS n_books,
+       avg(r.rating) AS mean_rating
+FROM ratings r JOIN segments s USING (book_id) WHERE r.rating BETWEEN 1 AND 5
+GROUP BY r.user_id, s.genre
+"""
+
+
+
 def book_profile_documents(spark: SparkSession, base_dir: str, output: str | None = None,
                            mode: str = "append") -> DataFrame:
     """One combined document per book: title, genre status and path, top tag
@@ -260,3 +391,21 @@ def book_profile_documents(spark: SparkSession, base_dir: str, output: str | Non
     if output:
         write_documents(docs, output, mode=mode)
     return docs
+
+
+BOOK_PROFILE_DOCUMENTS_SQL = "WITH" + _OUTCOMES_SQL + """,
+ranked AS (SELECT goodreads_book_id, tag_id,
+                  rank() OVER (PARTITION BY goodreads_book_id ORDER BY count DESC) AS rk FROM book_tags),
+names AS (SELECT r.goodreads_book_id, list(DISTINCT t.tag_name ORDER BY t.tag_name) AS top_tag_names
+          FROM ranked r JOIN tags t ON r.tag_id = t.tag_id
+          WHERE r.rk <= 10 AND t.tag_name IS NOT NULL GROUP BY r.goodreads_book_id),
+stats AS (SELECT book_id, count(*) FILTER (WHERE rating BETWEEN 1 AND 5) AS n_valid,
+                 avg(rating) FILTER (WHERE rating BETWEEN 1 AND 5) AS mean_rating
+          FROM ratings WHERE book_id IS NOT NULL GROUP BY book_id)
+SELECT b.book_id, b.title, g.status, g.genre, coalesce(n.top_tag_names, []) AS top_tag_names,
+       coalesce(st.n_valid, 0) AS n_valid, st.mean_rating
+FROM books b JOIN books_with_genre g USING (book_id)
+LEFT JOIN names n ON n.goodreads_book_id = b.goodreads_book_id
+LEFT JOIN stats st ON st.book_id = b.book_id
+"""
+
