@@ -71,7 +71,7 @@ def _decode_sql(x: str) -> str:
 # the breadcrumb, entities limited to &gt; and &amp;), in DuckDB's dialect.
 _PATH_UL = '<ul class="(?:[^"]* )?path(?: [^"]*)?"[^>]*>'
 _JOINED_NODES = "coalesce(array_to_string(list_transform(nodes, lambda x: x || chr(10)), ''), '')"
-_OUTCOMES_SQL = _CLASSIFIED_SQL.replace("  SELECT isbn, attempt, fetched_at,",
+PAGE_OUTCOMES_CTE = _CLASSIFIED_SQL.replace("  SELECT isbn, attempt, fetched_at,",
                                         "  SELECT isbn, attempt, fetched_at, html,") + f""",
 crumbs AS (
   SELECT *, regexp_matches(html, '{_PATH_UL}') AS has_list,
@@ -124,7 +124,7 @@ def page_breadcrumbs(spark: SparkSession, base_dir: str) -> DataFrame:
                          F.when(F.col("bc.has_list"), F.col("bc.nodes")).alias("nodes"))
 
 
-PAGE_BREADCRUMBS_SQL = "WITH" + _OUTCOMES_SQL + """
+PAGE_BREADCRUMBS_SQL = "WITH" + PAGE_OUTCOMES_CTE + """
 SELECT isbn, attempt, nodes FROM outcomes
 """
 
@@ -138,7 +138,7 @@ def page_subject_links(spark: SparkSession, base_dir: str) -> DataFrame:
                     F.col("bc.subject_ids").alias("subject_ids")))
 
 
-PAGE_SUBJECT_LINKS_SQL = "WITH" + _OUTCOMES_SQL + """
+PAGE_SUBJECT_LINKS_SQL = "WITH" + PAGE_OUTCOMES_CTE + """
 SELECT isbn, attempt, all_subjects AS subjects, subject_ids FROM outcomes WHERE has_list
 """
 
@@ -150,7 +150,7 @@ def page_genres(spark: SparkSession, base_dir: str) -> DataFrame:
     return outcomes.where(F.col("status") == FOUND).select("isbn", "attempt", "genre")
 
 
-PAGE_GENRES_SQL = "WITH" + _OUTCOMES_SQL + """
+PAGE_GENRES_SQL = "WITH" + PAGE_OUTCOMES_CTE + """
 SELECT isbn, attempt, genre FROM outcomes WHERE status = 'found'
 """
 
@@ -171,7 +171,7 @@ def books_with_genre(spark: SparkSession, base_dir: str) -> DataFrame:
     return ops.attach_settled(books, "isbn", _settled(spark, base_dir))
 
 
-BOOKS_WITH_GENRE_SQL = "WITH" + _OUTCOMES_SQL + """
+BOOKS_WITH_GENRE_SQL = "WITH" + PAGE_OUTCOMES_CTE + """
 SELECT * FROM books_with_genre
 """
 
@@ -196,7 +196,7 @@ def isbn_genre_enrichment(spark: SparkSession, base_dir: str, output: str | None
     return result
 
 
-ISBN_GENRE_ENRICHMENT_SQL = "WITH" + _OUTCOMES_SQL + """,
+ISBN_GENRE_ENRICHMENT_SQL = "WITH" + PAGE_OUTCOMES_CTE + """,
 lines AS (SELECT line, nullif(string_split(line, chr(9))[5], '') AS isbn FROM book_lines),
 e AS (SELECT l.line, l.isbn,
              CASE WHEN l.isbn IS NULL THEN 'no_isbn' ELSE coalesce(s.status, 'pending') END AS status,
@@ -247,7 +247,7 @@ def page_fetch_outcomes(spark: SparkSession, base_dir: str) -> DataFrame:
         F.count_distinct("isbn").alias("n_isbns"))
 
 
-PAGE_FETCH_OUTCOMES_SQL = "WITH" + _CLASSIFIED_SQL + """
+PAGE_FETCHPAGE_OUTCOMES_CTE = "WITH" + _CLASSIFIED_SQL + """
 SELECT attempt, count(*) AS n_pages, count(*) FILTER (WHERE status = 'found') AS n_found,
        count(*) FILTER (WHERE status = 'throttled') AS n_throttled,
        count(*) FILTER (WHERE status = 'not_found') AS n_not_found,
@@ -293,7 +293,7 @@ def subject_label_frequency(spark: SparkSession, base_dir: str) -> DataFrame:
             .groupBy("subject").agg(F.count_distinct("isbn").alias("n_isbns")))
 
 
-SUBJECT_LABEL_FREQUENCY_SQL = "WITH" + _OUTCOMES_SQL + """
+SUBJECT_LABEL_FREQUENCY_SQL = "WITH" + PAGE_OUTCOMES_CTE + """
 SELECT subject, count(DISTINCT isbn) AS n_isbns
 FROM (SELECT isbn, unnest(subjects) AS subject FROM settled_outcomes WHERE status = 'found')
 GROUP BY subject
@@ -308,7 +308,7 @@ def genre_frequency(spark: SparkSession, base_dir: str) -> DataFrame:
             .withColumn("first_segment", F.substring_index("genre", ",", 1)))
 
 
-GENRE_FREQUENCY_SQL = "WITH" + _OUTCOMES_SQL + """
+GENRE_FREQUENCY_SQL = "WITH" + PAGE_OUTCOMES_CTE + """
 SELECT genre, count(DISTINCT isbn) AS n_isbns, split_part(genre, ',', 1) AS first_segment
 FROM settled_outcomes WHERE status = 'found' GROUP BY genre
 """
@@ -330,7 +330,7 @@ def genre_book_documents(spark: SparkSession, base_dir: str, output: str | None
     return docs
 
 
-GENRE_BOOK_DOCUMENTS_SQL = "WITH" + _OUTCOMES_SQL + """
+GENRE_BOOK_DOCUMENTS_SQL = "WITH" + PAGE_OUTCOMES_CTE + """
 SELECT genre, list(book_id ORDER BY book_id) AS book_ids, count(*) AS n_books FROM segments GROUP BY genre
 """
 
@@ -345,7 +345,7 @@ def ratings_by_genre(spark: SparkSession, base_dir: str) -> DataFrame:
                  (F.sum("s") / F.sum("n")).alias("mean_rating")))
 
 
-RATINGS_BY_GENRE_SQL = "WITH" + _OUTCOMES_SQL + """
+RATINGS_BY_GENRE_SQL = "WITH" + PAGE_OUTCOMES_CTE + """
 SELECT s.genre, count(*) AS n_ratings, count(DISTINCT r.book_id) AS n_books, avg(r.rating) AS mean_rating
 FROM ratings r JOIN segments s USING (book_id) WHERE r.rating BETWEEN 1 AND 5
 GROUP BY s.genre
@@ -363,7 +363,7 @@ def user_genre_profile(spark: SparkSession, base_dir: str) -> DataFrame:
                  (F.sum("s") / F.sum("n")).alias("mean_rating")))
 
 
-USER_GENRE_PROFILE_SQL = "WITH" + _OUTCOMES_SQL + """
+USER_GENRE_PROFILE_SQL = "WITH" + PAGE_OUTCOMES_CTE + """
 SELECT r.user_id, s.genre, count(*) AS n_ratings, count(DISTINCT r.book_id) AS n_books,
        avg(r.rating) AS mean_rating
 FROM ratings r JOIN segments s USING (book_id) WHERE r.rating BETWEEN 1 AND 5
@@ -393,7 +393,7 @@ def book_profile_documents(spark: SparkSession, base_dir: str, output: str | Non
     return docs
 
 
-BOOK_PROFILE_DOCUMENTS_SQL = "WITH" + _OUTCOMES_SQL + """,
+BOOK_PROFILE_DOCUMENTS_SQL = "WITH" + PAGE_OUTCOMES_CTE + """,
 ranked AS (SELECT goodreads_book_id, tag_id,
                   rank() OVER (PARTITION BY goodreads_book_id ORDER BY count DESC) AS rk FROM book_tags),
 names AS (SELECT r.goodreads_book_id, list(DISTINCT t.tag_name ORDER BY t.tag_name) AS top_tag_names

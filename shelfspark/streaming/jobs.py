@@ -19,6 +19,7 @@ from shelfspark.functions.ratings import is_valid_vote
 from shelfspark.operators import pages as page_ops
 from shelfspark.operators.places import PLACE_FIELDS, current_order_key
 from shelfspark.operators.ratings import with_rejection_reason
+from shelfspark.plans.pages import PAGE_OUTCOMES_CTE
 from shelfspark.functions.ratings import utc_month
 from shelfspark.sources.tables import read_table, stream_table
 from shelfspark.streaming.upsert import read_before, read_current, run_upsert_stream
@@ -263,3 +264,9 @@ WITH cur AS (
   FROM places GROUP BY place_id)
 SELECT place_id, c[1] AS name, c[2] AS lat, c[3] AS lng, c[4] AS types, c[5] AS updated_at FROM cur
 """
+
+
+PAGE_STREAM_SETTLEMENT_SQL = "WITH" + PAGE_OUTCOMES_CTE + """
+SELECT isbn, attempt, status, CASE WHEN status = 'found' THEN genre ELSE 'NA' END AS genre
+FROM settled_outcomes
+"""
