@@ -22,7 +22,7 @@ def isbn13_digits(col: str | Column) -> Column:
     return _isbn13_number(col).cast("decimal(38,0)").cast("string")
 
 
-def isbn13_reference_text(col: str | Column) -> Column:
+def isbn13_loader_text(col: str | Column) -> Column:
     """The text a float-typed loader prints: digits and ``.0``, or ``nan``."""
     col = F.col(col) if isinstance(col, str) else col
     return F.coalesce(F.concat(isbn13_digits(col), F.lit(".0")), F.lit("nan"))

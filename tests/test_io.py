@@ -143,12 +143,12 @@ def test_doubly_listed_tag_and_fiction_filter(spark):
     assert [(r.gr_id, [tuple(x) for x in r.data]) for r in docs] == [(1, [(5, 3, "fiction")])]
 
 
-def test_reference_text(spark):
+def test_loader_text(spark):
     books = spark.createDataFrame([(1, None, "9.78000000001e+12", None, "eng", "T"),
                                    (2, "", "x", "", None, "U")],
                                   "book_id long, isbn string, isbn13 string, original_title string, "
                                   "language_code string, title string")
-    rows = {r.book_id: r for r in catalog.reference_text_books(books).collect()}
+    rows = {r.book_id: r for r in catalog.loader_text_books(books).collect()}
     assert (rows[1].isbn, rows[1].isbn13, rows[1].original_title) == ("nan", "9780000000010.0", "nan")
     assert (rows[2].isbn, rows[2].isbn13, rows[2].language_code) == ("", "nan", "nan")
 
