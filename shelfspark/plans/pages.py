@@ -409,3 +409,4 @@ LEFT JOIN names n ON n.goodreads_book_id = b.goodreads_book_id
 LEFT JOIN stats st ON st.book_id = b.book_id
 """
 
+

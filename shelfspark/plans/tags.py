@@ -218,3 +218,48 @@ FROM cur c JOIN books b ON c.book_id = b.book_id
 JOIN top ON top.goodreads_book_id = b.goodreads_book_id
 GROUP BY c.user_id, top.tag_id
 """
+
+
+def genre_tag_agreement(spark: SparkSession, base_dir: str, n: int = 10) -> DataFrame:
+    """For every book whose bookseller page settled as found: its first genre
+    segment, the genre labels named by its top ``n`` tags, and whether they
+    agree. Compares the two genre sources of the catalogue."""
+    from shelfspark.plans.pages import books_with_genre
+
+    found = (books_with_genre(spark, base_dir).where(F.col("status") == "found")
+             .select("book_id", F.substring_index("genre", ",", 1).alias("first_genre")))
+    books = read_table(spark, base_dir, "books").select("book_id", "goodreads_book_id")
+    labelled = genre_vocabulary_tags(spark, base_dir).select("tag_id", "genre")
+    top = ops.top_tag_ids(_book_tags(spark, base_dir), n)
+    tag_genres = (top.join(labelled, "tag_id").groupBy("goodreads_book_id")
+                  .agg(F.sort_array(F.collect_set("genre")).alias("tag_genres")))
+    return (found.join(books, "book_id").join(tag_genres, "goodreads_book_id", "left")
+            .select("book_id", "first_genre",
+                    F.coalesce("tag_genres", F.array().cast("array<string>")).alias("tag_genres"))
+            .withColumn("agrees", F.array_contains("tag_genres", F.col("first_genre"))))
+
+
+def _genre_tag_agreement_sql() -> str:
+    from shelfspark.plans.pages import PAGE_OUTCOMES_CTE
+
+    labels = ", ".join("('" + g.replace("'", "''") + "')" for g in GENRE_LABELS)
+    return "WITH" + PAGE_OUTCOMES_CTE + f""",
+labels(genre) AS (VALUES {labels}),
+l AS (SELECT genre, regexp_replace(lower(genre), '[^a-z0-9]', '', 'g') AS k FROM labels),
+vt AS (SELECT t.tag_id, l.genre FROM tags t JOIN l
+       ON regexp_replace(lower(t.tag_name), '[^a-z0-9]', '', 'g') = l.k
+       WHERE regexp_replace(lower(t.tag_name), '[^a-z0-9]', '', 'g') <> ''),
+top AS (SELECT DISTINCT goodreads_book_id, tag_id FROM (
+          SELECT goodreads_book_id, tag_id,
+                 rank() OVER (PARTITION BY goodreads_book_id ORDER BY count DESC) AS rk
+          FROM book_tags) WHERE rk <= 10),
+tg AS (SELECT top.goodreads_book_id, list(DISTINCT vt.genre ORDER BY vt.genre) AS tag_genres
+       FROM top JOIN vt USING (tag_id) GROUP BY 1),
+f AS (SELECT book_id, split_part(genre, ',', 1) AS first_genre FROM books_with_genre WHERE status = 'found')
+SELECT f.book_id, f.first_genre, coalesce(tg.tag_genres, []) AS tag_genres,
+       list_contains(coalesce(tg.tag_genres, []), f.first_genre) AS agrees
+FROM f JOIN books b USING (book_id) LEFT JOIN tg ON tg.goodreads_book_id = b.goodreads_book_id
+"""
+
+
+GENRE_TAG_AGREEMENT_SQL = _genre_tag_agreement_sql()
