@@ -183,3 +183,22 @@ def test_text_export_round_trip(spark, tmp_out, sf001):
     pages.isbn_genre_enrichment(spark, sf001, output=out, lines_path=path)
     written = sorted(r.value for r in spark.read.option("lineSep", "\n").text(out).collect())
     assert written == sorted(r.value for r in from_table.collect())
+
+
+def test_command_line_writes_job_output(spark, tmp_out, sf0001):
+    from shelfspark.__main__ import main
+    out = os.path.join(tmp_out, "Books_Tags")
+    main(["top_tags_per_book", "--data", sf0001, "--out", out])
+    written = spark.read.json(out)
+    assert written.count() == tags.top_tags_per_book(spark, sf0001).count()
+    plain = os.path.join(tmp_out, "stats")
+    main(["book_rating_stats", "--data", sf0001, "--out", plain, "--format", "parquet"])
+    assert spark.read.parquet(plain).count() > 0
+
+
+def test_state_root_follows_session(spark):
+    from shelfspark.config import new_run_dir, state_root
+    root = spark.conf.get("spark.checkpoint.dir")
+    assert state_root(spark) == root.rstrip("/")
+    assert new_run_dir(spark, "job").startswith(root.rstrip("/") + "/job/run-")
+    assert new_run_dir(spark, "job") != new_run_dir(spark, "job")
