@@ -202,3 +202,21 @@ def test_state_root_follows_session(spark):
     assert state_root(spark) == root.rstrip("/")
     assert new_run_dir(spark, "job").startswith(root.rstrip("/") + "/job/run-")
     assert new_run_dir(spark, "job") != new_run_dir(spark, "job")
+
+
+def test_search_and_profile_documents_keep_nulls(spark, tmp_out, sf001):
+    from shelfspark.plans import pages, places
+    searches = os.path.join(tmp_out, "searches")
+    found = places.nearby_places_search(spark, sf001, output=searches)
+    docs = [json.loads(line) for f in glob.glob(os.path.join(searches, "*.json")) for line in open(f)]
+    assert len(docs) == read_table(spark, sf001, "place_searches").count()
+    assert sum(len(d["results"]) for d in docs) == found.count()
+    for d in docs:
+        distances = [r["distance_m"] for r in d["results"]]
+        assert distances == sorted(distances)
+    profiles = os.path.join(tmp_out, "profiles")
+    result = pages.book_profile_documents(spark, sf001, output=profiles)
+    lines = [json.loads(line) for f in glob.glob(os.path.join(profiles, "*.json")) for line in open(f)]
+    assert len(lines) == result.count() == read_table(spark, sf001, "books").count()
+    assert all(set(d) == set(result.columns) for d in lines)
+    assert any(d["mean_rating"] is None for d in lines) or all(d["n_valid"] > 0 for d in lines)
