@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from shelfspark.functions.ratings import invalid_reason, is_valid_vote, utc_month
 from shelfspark.operators.nesting import bucket_of, nest_sorted
+from shelfspark.operators.projection import project_rename
 
 
 def ratings_by_user(ratings: DataFrame) -> DataFrame:
     """One document per user listing every ``{id_goodreadBook, vote}`` as stored."""
-    return nest_sorted(ratings.withColumnRenamed("user_id", "id_utente"), "id_utente",
-                       {"id_goodreadBook": "book_id", "vote": "rating"}, "ratings")
+    renamed = project_rename(ratings, {"user_id": "id_utente", "book_id": "book_id", "rating": "rating"})
+    return nest_sorted(renamed, "id_utente", {"id_goodreadBook": "book_id", "vote": "rating"}, "ratings")
 
 
 def ratings_by_book(ratings: DataFrame) -> DataFrame:
