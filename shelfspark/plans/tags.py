@@ -263,3 +263,21 @@ FROM f JOIN books b USING (book_id) LEFT JOIN tg ON tg.goodreads_book_id = b.goo
 
 
 GENRE_TAG_AGREEMENT_SQL = _genre_tag_agreement_sql()
+
+
+def genre_source_agreement_by_genre(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per first genre segment of found pages: books, books whose top tags
+    name any genre, books whose tags name this one, and the agreeing share."""
+    per_book = genre_tag_agreement(spark, base_dir)
+    return (per_book.groupBy("first_genre").agg(
+        F.count(F.lit(1)).alias("n_books"),
+        F.count(F.when(F.size("tag_genres") > 0, 1)).alias("n_tagged"),
+        F.count(F.when(F.col("agrees"), 1)).alias("n_agree"))
+        .withColumn("agree_share", F.col("n_agree") / F.col("n_books")))
+
+
+GENRE_SOURCE_AGREEMENT_BY_GENRE_SQL = """
+SELECT first_genre, count(*) AS n_books, count(*) FILTER (WHERE len(tag_genres) > 0) AS n_tagged,
+       count(*) FILTER (WHERE agrees) AS n_agree, count(*) FILTER (WHERE agrees) / count(*) AS agree_share
+FROM (""" + GENRE_TAG_AGREEMENT_SQL + """) GROUP BY first_genre
+"""
