@@ -220,3 +220,21 @@ def test_search_and_profile_documents_keep_nulls(spark, tmp_out, sf001):
     assert len(lines) == result.count() == read_table(spark, sf001, "books").count()
     assert all(set(d) == set(result.columns) for d in lines)
     assert any(d["mean_rating"] is None for d in lines) or all(d["n_valid"] > 0 for d in lines)
+
+
+def test_ingest_rerun_leaves_same_tables(spark, tmp_out, odd_dir):
+    from shelfspark.plans import rating_stats
+    from tests.oracle import normalise
+    kept, quarantine = os.path.join(tmp_out, "kept"), os.path.join(tmp_out, "quarantine")
+    rating_stats.ratings_ingest(spark, odd_dir, output=kept, quarantine=quarantine)
+    first_kept = normalise(spark.read.parquet(kept).collect())
+    first_rejected = normalise(spark.read.parquet(quarantine).collect())
+    rating_stats.ratings_ingest(spark, odd_dir, output=kept, quarantine=quarantine)
+    assert normalise(spark.read.parquet(kept).collect()) == first_kept
+    assert normalise(spark.read.parquet(quarantine).collect()) == first_rejected
+    assert any(d.startswith("rated_month=") for d in os.listdir(kept))
+    total = read_table(spark, odd_dir, "ratings").count()
+    distinct_kept = len(first_kept)
+    repeats = rating_stats.ratings_ingest(spark, odd_dir).count()
+    assert distinct_kept == repeats
+    assert len(first_rejected) + spark.read.parquet(kept).count() <= total
