@@ -68,14 +68,24 @@ def span_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.
     return mix((total[ends] - total[starts]) * down[starts] + (ends - starts).astype(np.uint64))
 
 
+def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The positions ``start .. start + length - 1`` of every range, one after the other."""
+    ends = np.cumsum(lengths)
+    return np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - ends + lengths, lengths)
+
+
 class Texts:
-    """The words of a slice of texts: byte spans, owning row and hash of each."""
+    """The words of a slice of texts: byte spans, owning row and hash of each.
+
+    ``word_bytes`` says for each byte whether it is part of a word.
+    """
 
-    def __init__(self, data: np.ndarray, offsets: np.ndarray, lower: bool):
+    def __init__(self, data: np.ndarray, offsets: np.ndarray, lower: bool = False,
+                 word_bytes: np.ndarray = IS_WORD_BYTE):
         self.data = LOWER[data] if lower else data
         self.offsets = offsets
         self.rows = len(offsets) - 1
-        inside = IS_WORD_BYTE[self.data]
+        inside = word_bytes[self.data]
         before = np.zeros(len(inside) + 1, dtype=bool)
         before[1:] = inside
         before[offsets] = False          # a text never continues the word of the last one
@@ -120,7 +130,7 @@ def row_sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return total[bounds[1:]] - total[bounds[:-1]]
 
 
-def text_slices(column: pa.Array, lower: bool = False,
+def text_slices(column: pa.Array, lower: bool = False, word_bytes: np.ndarray = IS_WORD_BYTE,
                 slice_bytes: int = SLICE_BYTES) -> Iterator[tuple[int, Texts]]:
     """Cut a string column into slices of about ``slice_bytes``; null counts as empty.
 
@@ -139,5 +149,6 @@ def text_slices(column: pa.Array, lower: bool = False,
     while start < len(column):
         stop = int(np.searchsorted(offsets, offsets[start] + slice_bytes, side="right")) - 1
         stop = min(max(stop, start + 1), len(column))
-        yield start, Texts(data[offsets[start]:offsets[stop]], offsets[start:stop + 1] - offsets[start], lower)
+        yield start, Texts(data[offsets[start]:offsets[stop]], offsets[start:stop + 1] - offsets[start], lower,
+                           word_bytes)
         start = stop
