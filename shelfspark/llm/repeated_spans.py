@@ -7,11 +7,11 @@ k-mer. Equal edges always meet, since they hold the same k-mers. There each edge
 learns the coordinates of its first occurrence.
 
 A repeated path without branches keeps its distance to its source, so its pieces
-compact to one span by a join of neighbours on document, source and distance.
+compact to one span where neighbours on one diagonal of document and source touch.
 Spans thus run as far as text and source agree.
 
-Two edges count as equal if the 64-bit hash of their least k-mer and 40 more bits
-of their own hash agree. Bundles repeated within one slice of a task are settled
+Two edges count as equal if 48 bits of the hash of their least k-mer and 40 bits of
+their own hash agree. Bundles repeated within one slice of a task are settled
 there; only the earliest is sent on, which keeps common passages from piling up.
 
 Documents without a key are left out. Null and empty texts have no words.
@@ -32,7 +32,7 @@ from pyspark.sql.window import Window
 from shelfspark.llm.text import Texts, mix, ranges, span_hashes, text_slices
 
 WINDOW = 20
-INNER = 10                 # words of the k-mers that edges are bundled by
+INNER = 6                  # words of the k-mers that edges are bundled by
 OWN_BYTES = 5              # bytes of an edge's own hash that travel with it
 EDGES_AT_ONCE = 2_000_000
 
@@ -56,7 +56,7 @@ def _bundles(texts: Texts, docs: np.ndarray, window: int) -> pa.RecordBatch | No
         return None
     inner = min(INNER, window)
     places = np.arange(len(texts.starts) - inner + 1)
-    key = _least(span_hashes(texts.words, places, places + inner), window - inner + 1)[at]
+    key = _least(span_hashes(texts.words, places, places + inner) >> np.uint64(16), window - inner + 1)[at]
     opens = np.flatnonzero(np.concatenate([[True], (key[1:] != key[:-1]) | (at[1:] != at[:-1] + 1)]))
     n = np.diff(np.append(opens, len(at)))
     doc, start = docs[texts.row[at[opens]]], at[opens] - texts.first[texts.row[at[opens]]]
@@ -79,7 +79,7 @@ def _bundles(texts: Texts, docs: np.ndarray, window: int) -> pa.RecordBatch | No
         content[ranges(begin[~settled], lengths[~settled])] = np.frombuffer(own, dtype=np.uint8)
         content[ranges(begin[settled], lengths[settled])] = coordinates[settled].view(np.uint8).ravel()
         own, offsets = content.tobytes(), np.append(0, np.cumsum(lengths)).astype(np.int32)
-    bundle = np.where(settled, mix(doc.astype(np.uint64) + start.astype(np.uint64)), key[opens]).view(np.int64)
+    bundle = np.where(settled, mix(doc.astype(np.uint64) + start.astype(np.uint64)) >> np.uint64(16), key[opens]).view(np.int64)
     return pa.RecordBatch.from_arrays(
         [pa.array(bundle), pa.array(doc), pa.array(start), pa.array(np.where(settled, -n, n)),
          pa.Array.from_buffers(pa.binary(), len(n), [None, pa.py_buffer(offsets), pa.py_buffer(own)])],
