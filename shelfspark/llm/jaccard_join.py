@@ -213,13 +213,17 @@ def near_copies(documents: DataFrame, key: str = "doc_id", text: str = "text", s
 
     keyed = single.select("id", "n", F.explode("keys").alias("gram"))
     least = keyed.groupBy("gram").agg(F.min(F.struct("id", "n")).alias("least"), F.count(F.lit(1)).alias("held")).where("held > 1")
-    stars = (keyed.join(least, "gram").where((F.col("id") != F.col("least.id")) & (100 * F.least("n", "least.n") >= percent * F.greatest("n", "least.n")))
+    # Most n-grams have one holder; the rows of the others are kept, and all further steps read only them.
+    folder = new_run_dir(spark, "jaccard_groups")
+    keyed.join(least.select("gram", "least"), "gram").write.parquet(folder)
+    grouped = spark.read.parquet(folder)
+    stars = (grouped.where((F.col("id") != F.col("least.id")) & (100 * F.least("n", "least.n") >= percent * F.greatest("n", "least.n")))
              .select(F.col("least.id").alias("a"), F.col("id").alias("b")).distinct().checkpoint())
     links = _verified(stars, rows, size, percent)
 
     # What is left: texts that share a key but are in different classes.
     roots = component_roots(links)
-    placed = (keyed.join(least.select("gram"), "gram", "left_semi").join(roots, "id", "left")
+    placed = (grouped.join(roots, "id", "left")
               .select("gram", "id", "n", F.coalesce("component", "id").alias("class")))
     mixed = placed.groupBy("gram").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low != high")
     rest = (placed.join(mixed, "gram", "left_semi").join(single.select("id", "point"), "id").select("gram", "id", "class", "n", "point")

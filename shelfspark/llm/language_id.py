@@ -106,9 +106,12 @@ def identify(documents: DataFrame, model: LanguageModel, key: str = "doc_id", te
         for batch in batches:
             shares = []
             for _, texts in text_slices(batch.column(1), lower=True):
+                if not model.languages:
+                    shares.append(np.zeros((texts.rows, 0)))
+                    continue
                 numbers, bounds, word = _word_types(texts)
                 chance = crf.marginals(_scores(model.weights, numbers, bounds)[word], model.transition, texts.first)
-                sums = np.stack([row_sums(c, texts.first) for c in chance.T], axis=1) if model.languages else np.zeros((texts.rows, 0))
+                sums = np.stack([row_sums(c, texts.first) for c in chance.T], axis=1)
                 shares.append(sums / np.maximum(texts.counts, 1)[:, None])
             names, scores = [], []
             for value, share in zip(batch.column(1), np.concatenate(shares) if shares else [], strict=True):

@@ -63,25 +63,26 @@ def _pairs(string: Column) -> Column:
     return F.zip_with(F.slice(place, 1, count), F.slice(place, 2, count), lambda a, b: a * (len(CHARACTERS) + 1) + b)
 
 
-def fit_markov_weights(samples: DataFrame, prior: float = 1.0) -> list[float]:
+def fit_markov_weights(samples: DataFrame, prior: float = 5.0) -> list[float]:
     """Log-likelihood ratio of each pair of characters, from ``samples(string, secret)``.
 
-    The result has one number for each pair, whatever the size of the samples.
-    Pairs that no sample holds get the prior alone, so the weights are defined
-    for empty samples too.
+    What follows a rare character is guessed from how common each character is;
+    ``prior`` is the weight of that guess. The result has one number for each
+    pair, whatever the size of the samples, and is all zeros without any.
     """
     size = len(CHARACTERS) + 1
-    counts = {secret: [prior] * size * size for secret in (True, False)}
+    counts = {secret: [0] * size * size for secret in (True, False)}
     for row in (samples.where("string is not null and secret is not null")
                 .select("secret", F.explode(_pairs(F.col("string"))).alias("pair"))
                 .groupBy("secret", "pair").count().collect()):
         counts[row["secret"]][row["pair"]] += row["count"]
 
-    def log_share(secret: bool, pair: int) -> float:
-        first = pair // size * size
-        return math.log(counts[secret][pair] / sum(counts[secret][first:first + size]))
+    def log_shares(seen: list[int]) -> list[float]:
+        common = [(sum(seen[c::size]) + 1) / (sum(seen) + size) for c in range(size)]
+        after = [sum(seen[c * size:(c + 1) * size]) for c in range(size)]
+        return [math.log((n + prior * common[i % size]) / (after[i // size] + prior)) for i, n in enumerate(seen)]
 
-    return [log_share(True, pair) - log_share(False, pair) for pair in range(size * size)]
+    return [a - b for a, b in zip(log_shares(counts[True]), log_shares(counts[False]), strict=True)]
 
 
 def labelled_strings(documents: DataFrame, key: str = "doc_id", text: str = "text",
