@@ -34,6 +34,10 @@ BREADCRUMB_TYPE = T.StructType([
 ])
 
 
+class _ListClosed(Exception):
+    """The breadcrumb has been read; the rest of the page need not be."""
+
+
 class _BreadcrumbParser(HTMLParser):
     """Collects the text nodes and subject links of the first path list."""
 
@@ -47,8 +51,25 @@ class _BreadcrumbParser(HTMLParser):
         self.subjects: list[str] = []
         self.subject_ids: list[int | None] = []
         self.link_text: list[str] | None = None
+        self.text: list[str] = []      # parts of the text node being read
+
+    def _end_text(self):
+        """Markup ends a text node; the tokenizer may have split it before, as at a bare ``<``."""
+        if self.text:
+            node = "".join(self.text)
+            self.text = []
+            self.nodes.append(node)
+            if self.link_text is not None:
+                self.link_text.append(node)
+
+    def handle_comment(self, data):
+        self._end_text()
+
+    def handle_decl(self, decl):
+        self._end_text()
 
     def handle_starttag(self, tag, attrs):
+        self._end_text()
         if self.state == "before":
             if tag == "ul":
                 classes = (dict(attrs).get("class") or "").split()
@@ -68,6 +89,7 @@ class _BreadcrumbParser(HTMLParser):
                 self.link_text = []
 
     def handle_endtag(self, tag):
+        self._end_text()
         if self.state != "inside":
             return
         if tag == "ul":
@@ -75,6 +97,7 @@ class _BreadcrumbParser(HTMLParser):
             if self.depth == 0:
                 self._close_link()
                 self.state = "done"
+                raise _ListClosed
         elif tag == "a":
             self._close_link()
 
@@ -85,9 +108,7 @@ class _BreadcrumbParser(HTMLParser):
 
     def handle_data(self, data):
         if self.state == "inside":
-            self.nodes.append(data)
-            if self.link_text is not None:
-                self.link_text.append(data)
+            self.text.append(data)
 
 
 def parse_breadcrumb(html: str | None, list_class: str = "path",
@@ -96,8 +117,12 @@ def parse_breadcrumb(html: str | None, list_class: str = "path",
     if html is None:
         return {"has_list": False, "nodes": None, "subjects": None, "subject_ids": None}
     parser = _BreadcrumbParser(list_class, href_prefix)
-    parser.feed(html)
-    parser.close()
+    try:
+        parser.feed(html)
+        parser.close()
+        parser._end_text()
+    except _ListClosed:
+        pass
     if parser.state == "before":
         return {"has_list": False, "nodes": None, "subjects": None, "subject_ids": None}
     parser._close_link()

@@ -38,14 +38,14 @@ def isbn10_valid(isbn: str | Column) -> Column:
     last = F.substring(isbn, 10, 1)
     last_value = F.when(last == "X", F.lit(10)).otherwise(last.try_cast("int"))
     total = sum((_digit(isbn, i) * (11 - i) for i in range(1, 10)), F.lit(0)) + last_value
-    return F.coalesce(isbn.rlike("^[0-9]{9}[0-9X]$") & ((total % 11) == 0), F.lit(False))
+    return F.coalesce(isbn.rlike(r"^[0-9]{9}[0-9X]\z") & ((total % 11) == 0), F.lit(False))
 
 
 def isbn13_valid(isbn13: str | Column) -> Column:
     """Thirteen digits, weighted 1,3,1,3,..., sum % 10 == 0."""
     isbn13 = F.col(isbn13) if isinstance(isbn13, str) else isbn13
     total = sum((_digit(isbn13, i) * (1 if i % 2 == 1 else 3) for i in range(1, 14)), F.lit(0))
-    return F.coalesce(isbn13.rlike("^[0-9]{13}$") & ((total % 10) == 0), F.lit(False))
+    return F.coalesce(isbn13.rlike(r"^[0-9]{13}\z") & ((total % 10) == 0), F.lit(False))
 
 
 def isbn_pair_consistent(isbn: str | Column, isbn13: str | Column) -> Column:

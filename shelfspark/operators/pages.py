@@ -5,11 +5,10 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from shelfspark.functions.genres import (FOUND, NO_GENRE, NOT_FOUND, THROTTLED, classify_page,
                                          genre_from_nodes)
-from shelfspark.functions.html import BREADCRUMB_TYPE, breadcrumb_udf, has_path_list_candidate
+from shelfspark.functions.html import breadcrumb_udf, has_path_list_candidate
 
 NO_ISBN, PENDING = "no_isbn", "pending"
 
@@ -25,20 +24,12 @@ def with_breadcrumbs(pages: DataFrame, only: Column | None = None) -> DataFrame:
 
     Only rows passing the JVM pre-filter (and ``only``, when given) are sent to
     the Python parser; the rest get an empty result without leaving the JVM.
-    A ``when`` would not stop the UDF from running on every row, hence the
-    filter-and-union.
+    The parser gets null instead of the others' HTML, so one scan serves all.
     """
     candidate = F.coalesce(has_path_list_candidate("html"), F.lit(False))
     if only is not None:
         candidate = candidate & F.coalesce(only, F.lit(False))
-    parse = breadcrumb_udf()
-    parsed = pages.where(candidate).withColumn("bc", parse(F.col("html")))
-    empty = F.struct(F.lit(False).alias("has_list"),
-                     F.lit(None).cast(T.ArrayType(T.StringType())).alias("nodes"),
-                     F.lit(None).cast(T.ArrayType(T.StringType())).alias("subjects"),
-                     F.lit(None).cast(T.ArrayType(T.LongType())).alias("subject_ids"))
-    rest = pages.where(~candidate).withColumn("bc", empty.cast(BREADCRUMB_TYPE))
-    return parsed.unionByName(rest)
+    return pages.withColumn("bc", breadcrumb_udf()(F.when(candidate, F.col("html"))))
 
 
 def page_outcomes(pages: DataFrame) -> DataFrame:

@@ -11,14 +11,14 @@ from shelfspark.operators.minhash import band_candidates, signatures
 from shelfspark.sources.tables import read_table
 
 
-def approx_distinct_raters_per_book(spark: SparkSession, base_dir: str, rsd: float = 0.01) -> DataFrame:
-    """Distinct voters per book estimated with HyperLogLog++ (relative standard
-    deviation ``rsd``); each task keeps one fixed-size sketch per book, so the
+def approx_distinct_raters_per_book(spark: SparkSession, base_dir: str, lg_k: int = 14) -> DataFrame:
+    """Distinct voters per book estimated with HyperLogLog sketches of
+    2**``lg_k`` buckets (14: errors of about 0.7%); each task keeps one fixed-size sketch per book, so the
     hot book costs no more memory than any other."""
     ratings = read_table(spark, base_dir, "ratings").select("user_id", "book_id").where(
         F.col("book_id").isNotNull())
     return ratings.groupBy("book_id").agg(
-        F.approx_count_distinct("user_id", rsd).cast("double").alias("raters_est"))
+        F.hll_sketch_estimate(F.hll_sketch_agg("user_id", F.lit(lg_k))).cast("double").alias("raters_est"))
 
 
 def approx_user_activity_quantiles(spark: SparkSession, base_dir: str,

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from shelfspark.functions.geo import haversine_m_py
@@ -81,6 +82,13 @@ def test_paged_results(spark):
                        (3, 1, 0): (7, None)}
 
 
+@pytest.mark.parametrize("length", [300, 3000])
+def test_long_chains_are_one_component(spark, length):
+    edges = spark.range(length).selectExpr("id as src", "id + 1 as dst")
+    comps = connected_components(spark.range(length + 1), edges)
+    assert comps.select("component", "component_size").distinct().collect() == [(0, length + 1)]
+
+
 def test_connected_components_chain(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(1, 40)] + [(100, 101)], "src long, dst long")
     vertices = spark.createDataFrame([(i,) for i in list(range(1, 41)) + [100, 101, 200]], "id long")
