@@ -38,6 +38,14 @@ GROUPS = 64
 SLOT_BITS = 22               # slots that n-grams are counted in, to tell common ones
 LEAF = 16
 PAIRS_AT_ONCE = 1 << 16
+STAR_PART = 1000
+
+
+def by_small_number(values: np.ndarray, order: np.ndarray) -> np.ndarray:
+    """Reorder ``order`` by values below 2**32; equal ones keep their sequence."""
+    for shift in (0, 16) if values.max(initial=0) >> 16 else (0,):         # NumPy sorts 16-bit numbers in linear time
+        order = order[np.argsort((values[order] >> shift).astype(np.uint16), kind="stable")]
+    return order
 
 
 def shingle_sets(texts: Texts, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -48,7 +56,8 @@ def shingle_sets(texts: Texts, size: int) -> tuple[np.ndarray, np.ndarray]:
     if len(short):
         rows = np.append(rows, short)
         hashes = np.append(hashes, span_hashes(texts.words, texts.first[short], texts.first[short + 1]))
-    order = np.lexsort((hashes, rows))
+    order = np.argsort(hashes)
+    order = by_small_number(rows, order)
     rows, hashes = rows[order], hashes[order]
     new = np.ones(len(rows), dtype=bool)
     new[1:] = (rows[1:] != rows[:-1]) | (hashes[1:] != hashes[:-1])
@@ -62,7 +71,7 @@ def _count_slots(size: int):
         counts = np.zeros(1 << SLOT_BITS, dtype=np.int64)
         for batch in batches:
             for _, texts in text_slices(batch.column(0), lower=True):
-                hashes, _ = shingle_sets(texts, size)
+                _, hashes = texts.windows(size)
                 counts += np.bincount((hashes >> np.uint64(64 - SLOT_BITS)).astype(np.int64), minlength=len(counts))
         common = np.flatnonzero(counts > 8 + 4 * counts.mean())
         yield pa.RecordBatch.from_arrays([pa.array(common), pa.array(counts[common])], ["slot", "n"])
@@ -79,7 +88,8 @@ def _signatures(size: int, percent: int, common: np.ndarray):
                 point = np.bincount(row * GROUPS + (hashes % np.uint64(GROUPS)).astype(np.int64), minlength=texts.rows * GROUPS)
                 points = point.astype("<u4").tobytes()
                 # Common n-grams last, then by hash; without the first few, no overlap could be large enough.
-                order = np.lexsort((hashes, common[(hashes >> np.uint64(64 - SLOT_BITS)).astype(np.int64)], row))
+                slots = (hashes >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
+                order = by_small_number(row, np.argsort(common[slots], kind="stable"))
                 needed = n - -(-percent * n // 100) + (n > 0)
                 keys = hashes[order][ranges(bounds[:-1], needed)].view(np.int64)
                 sums = [np.array([np.bitwise_xor.reduce(h[a:b]) for a, b in zip(bounds[:-1], bounds[1:], strict=True)], dtype=np.uint64)
@@ -152,41 +162,55 @@ def _search(percent: int):
 def _sets(size: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first, texts in text_slices(batch.column(1), lower=True):
+            for first, texts in text_slices(batch.column(2), lower=True):
                 hashes, bounds = shingle_sets(texts, size)
                 packed = hashes.view(np.uint8).reshape(-1, 8)[:, 2:].tobytes()      # 48 bits tell two sets' members apart
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(first, texts.rows),
-                     pa.array([packed[6 * a:6 * b] for a, b in zip(bounds[:-1], bounds[1:], strict=True)], pa.binary())], ["id", "members"])
+                    [batch.column(0).slice(first, texts.rows), batch.column(1).slice(first, texts.rows),
+                     pa.array([packed[6 * a:6 * b] for a, b in zip(bounds[:-1], bounds[1:], strict=True)], pa.binary())],
+                    ["id", "stars", "members"])
     return run
 
 
-def _overlap(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _linked(percent: int):
+    """Compare the first text of each star, which comes first, with all others of that star."""
     def members(packed: bytes) -> np.ndarray:
         wide = np.zeros((len(packed) // 6, 8), dtype=np.uint8)
         wide[:, :6] = np.frombuffer(packed, dtype=np.uint8).reshape(-1, 6)
         return wide.view("<u8").ravel()
 
-    for batch in batches:
-        a, b = ([members(s.as_py()) for s in batch.column(i)] for i in (2, 3))
-        shared = [len(np.intersect1d(x, y, assume_unique=True)) for x, y in zip(a, b, strict=True)]
-        yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(shared, pa.int64()),
-                                          pa.array([len(x) + len(y) for x, y in zip(a, b, strict=True)], pa.int64())],
-                                         ["a", "b", "shared", "both"])
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        star = seen = centre = None
+        for batch in batches:
+            found = []
+            for a, part, b, packed in zip(*(batch.column(i).to_pylist() for i in range(4)), strict=True):
+                if star != (a, part):
+                    star, seen, centre = (a, part), b, members(packed)
+                elif seen != b:                                              # of rows that repeat a key, the first counts
+                    seen, other = b, members(packed)
+                    shared = len(np.intersect1d(centre, other, assume_unique=True))
+                    if (100 + percent) * shared >= percent * (len(centre) + len(other)):
+                        found.append((b, a))
+            yield pa.RecordBatch.from_arrays([pa.array([f[i] for f in found], pa.int64()) for i in (0, 1)], ["src", "dst"])
+    return run
 
 
 def _verified(pairs: DataFrame, rows: DataFrame, size: int, percent: int) -> DataFrame:
-    """Those of ``pairs(a, b)`` that link."""
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    folder = new_run_dir(pairs.sparkSession, "jaccard_sets")
-    (rows.join(ids, "id", "left_semi").select("id", "text").mapInArrow(_sets(size), "id long, members binary")
-     .groupBy("id").agg(F.max_by("members", F.length("members")).alias("members")).write.parquet(folder))
-    sets = pairs.sparkSession.read.parquet(folder)
-    side = lambda name: sets.select(F.col("id").alias(name), F.col("members").alias(f"set_{name}"))
-    return (pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "set_a", "set_b")
-            .mapInArrow(_overlap, "a long, b long, shared long, both long")
-            .where((100 + percent) * F.col("shared") >= percent * F.col("both"))
-            .select(F.col("a").alias("src"), F.col("b").alias("dst")).checkpoint())
+    """Those of ``pairs(a, b)``, a < b, that link.
+
+    All pairs of one ``a`` make a star. Its set travels once to each part of the
+    star, and parts hold about ``STAR_PART`` texts.
+    """
+    parts = pairs.groupBy("a").agg(F.ceil(F.count(F.lit(1)) / STAR_PART).alias("parts"))
+    dealt = pairs.join(parts, "a").select("a", F.pmod(F.xxhash64("b"), F.col("parts")).alias("part"), "b")
+    stars = (dealt.select(F.col("b").alias("id"), "a", "part")
+             .unionByName(dealt.select(F.col("a").alias("id"), "a", "part").distinct())
+             .groupBy("id").agg(F.collect_list(F.struct("a", "part")).alias("stars")))
+    return (rows.join(stars, "id").select("id", "stars", "text")
+            .mapInArrow(_sets(size), "id long, stars array<struct<a:long,part:long>>, members binary")
+            .select(F.explode("stars").alias("star"), "id", "members").select("star.a", "star.part", "id", "members")
+            .repartition("a", "part").sortWithinPartitions("a", "part", "id", F.length("members").desc(), "members")
+            .mapInArrow(_linked(percent), "src long, dst long").checkpoint())
 
 
 def near_copies(documents: DataFrame, key: str = "doc_id", text: str = "text", size: int = SHINGLE,
