@@ -54,3 +54,29 @@ def isbn_pair_consistent(isbn: str | Column, isbn13: str | Column) -> Column:
     isbn13 = F.col(isbn13) if isinstance(isbn13, str) else isbn13
     same_stem = F.substring(isbn13, 1, 12) == F.concat(F.lit("978"), F.substring(isbn, 1, 9))
     return F.coalesce(isbn10_valid(isbn) & isbn13_valid(isbn13) & same_stem, F.lit(False))
+
+
+def repaired_isbn10(isbn: str | Column) -> Column:
+    """The text without white space and hyphens, in upper case, with lost leading zeros put back."""
+    isbn = F.col(isbn) if isinstance(isbn, str) else isbn
+    bare = F.upper(F.regexp_replace(isbn, r"(?U)[\s\-]", ""))
+    return F.when((bare != "") & (F.length(bare) < 10), F.lpad(bare, 10, "0")).otherwise(bare)
+
+
+def isbn13_exact(isbn13: str | Column) -> Column:
+    """Whether the stored text still holds all thirteen digits: an exponent needs twelve decimals."""
+    isbn13 = F.col(isbn13) if isinstance(isbn13, str) else isbn13
+    return ~isbn13.rlike("[eE]") | (F.length(F.regexp_extract(isbn13, r"\.([0-9]*)[eE]", 1)) >= 12)
+
+
+def isbn10_from_stem(stem: Column) -> Column:
+    """Nine digits with their ISBN-10 check digit."""
+    check = (11 - sum((_digit(stem, i) * (11 - i) for i in range(1, 10)), F.lit(0)) % 11) % 11
+    return F.concat(stem, F.when(check == 10, F.lit("X")).otherwise(check.cast("string")))
+
+
+def isbn13_from_stem(stem: Column) -> Column:
+    """978, nine digits and their ISBN-13 check digit."""
+    full = F.concat(F.lit("978"), stem)
+    check = (10 - sum((_digit(full, i) * (1 if i % 2 == 1 else 3) for i in range(1, 13)), F.lit(0)) % 10) % 10
+    return F.concat(full, check.cast("string"))

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from shelfspark.plans import (approx, catalog, learning, pages, places, rating_documents, rating_stats,
+from shelfspark.plans import (approx, catalog, genres, learning, pages, places, rating_documents, rating_stats,
                               similarity, tags)
 from shelfspark.streaming import jobs as streaming
 
 JOBS = {
     fn.__name__: fn
-    for module in (rating_documents, rating_stats, tags, pages, catalog, places, approx, learning,
+    for module in (rating_documents, rating_stats, tags, genres, pages, catalog, places, approx, learning,
                    similarity)
     for fn in vars(module).values()
     if callable(fn) and getattr(fn, "__module__", None) == module.__name__

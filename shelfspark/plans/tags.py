@@ -193,6 +193,37 @@ def tag_name_folding(spark: SparkSession, base_dir: str) -> DataFrame:
         F.count_distinct("tag_id").alias("n_ids")))
 
 
+def merged_book_tags(spark: SparkSession, base_dir: str, output: str | None = None,
+                     quarantine: str | None = None, mode: str = "overwrite") -> DataFrame:
+    """One count per book and folded tag name, summed over the spellings of the tag.
+
+    Repeated rows of a book and tag id count once, with their greatest count.
+    Rows of unknown books, of tags without a usable name and with a count below
+    one are left out. With ``output`` the merged counts are written as a table,
+    with ``quarantine`` the rows left out, as stored, with their reason.
+    """
+    folded = (_tags(spark, base_dir).select("tag_id", fold_tag_name("tag_name").alias("folded_name"))
+              .where(F.col("folded_name") != "").groupBy("tag_id").agg(F.min("folded_name").alias("folded_name")))
+    known = (read_table(spark, base_dir, "books").select("goodreads_book_id").distinct()
+             .withColumn("known", F.lit(True)))
+    reason = (F.when(F.col("known").isNull(), F.lit("unknown_book"))
+              .when(F.col("folded_name").isNull(), F.lit("unknown_tag"))
+              .when(F.coalesce(F.col("count") < 1, F.lit(True)), F.lit("bad_count")))
+    checked = (_book_tags(spark, base_dir).join(known, "goodreads_book_id", "left").join(folded, "tag_id", "left")
+               .withColumn("reason", reason))
+    merged = (checked.where(F.col("reason").isNull())
+              .groupBy("goodreads_book_id", "folded_name", "tag_id").agg(F.max("count").alias("count"))
+              .groupBy("goodreads_book_id", "folded_name")
+              .agg(F.sum("count").alias("count"), F.count(F.lit(1)).alias("n_tag_ids")))
+    if output:
+        write_documents(merged, output, fmt="parquet", mode=mode)
+    if quarantine:
+        rejected = checked.where(F.col("reason").isNotNull())
+        write_documents(rejected.select("goodreads_book_id", "tag_id", "count", "reason"), quarantine,
+                        fmt="parquet", mode=mode)
+    return merged
+
+
 def user_tag_affinity(spark: SparkSession, base_dir: str, n: int = 10) -> DataFrame:
     """Per user and tag: books the user currently votes on that carry the tag
     among their top ``n``, and the mean current vote on them."""
