@@ -12,7 +12,7 @@ nodes of an R-tree not more than that of their largest ones, so most pairs are
 ruled out together. What survives is verified on the sets themselves.
 
 Large groups hold mostly copies of one text. Texts are therefore first compared
-with the least of each group alone, and only those that are still in different
+with the least of each group alone (counts first, then sets), and only those that are still in different
 classes go through the tree. No link between classes is lost.
 
 Null and empty texts have no set and link with nothing. Rows that repeat a key
@@ -135,6 +135,17 @@ def overlapping_points(points: np.ndarray, sizes: np.ndarray, classes: np.ndarra
             waiting.append((level - 1, x[inside], y[inside]))
 
 
+def _possible(percent: int):
+    """Keep the pairs whose counts allow a link."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            a, b = (np.frombuffer(b"".join(batch.column(i).to_pylist()), dtype="<u4").reshape(-1, GROUPS).astype(np.int64)
+                    for i in (2, 3))
+            fits = pa.array((100 + percent) * np.minimum(a, b).sum(axis=1) >= percent * (a + b).sum(axis=1))
+            yield pa.RecordBatch.from_arrays([batch.column(i).filter(fits) for i in (0, 1)], ["a", "b"])
+    return run
+
+
 def _search(percent: int):
     """Candidate pairs of each group of rows that share a key; rows come sorted by key."""
     def groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
@@ -242,7 +253,10 @@ def near_copies(documents: DataFrame, key: str = "doc_id", text: str = "text", s
     keyed.join(least.select("gram", "least"), "gram").write.parquet(folder)
     grouped = spark.read.parquet(folder)
     stars = (grouped.where((F.col("id") != F.col("least.id")) & (100 * F.least("n", "least.n") >= percent * F.greatest("n", "least.n")))
-             .select(F.col("least.id").alias("a"), F.col("id").alias("b")).distinct().checkpoint())
+             .select(F.col("least.id").alias("a"), F.col("id").alias("b")).distinct())
+    point = lambda side: single.select(F.col("id").alias(side), F.col("point").alias(f"point_{side}"))
+    stars = (stars.join(point("a"), "a").join(point("b"), "b").select("a", "b", "point_a", "point_b")
+             .mapInArrow(_possible(percent), "a long, b long").distinct().checkpoint())
     links = _verified(stars, rows, size, percent)
 
     # What is left: texts that share a key but are in different classes.
