@@ -1,11 +1,16 @@
 """Scoring text with a hierarchical Pitman-Yor language model.
 
-The model has a restaurant of words whose tables are served by a speller: words
-nobody has seen yet get their probability from how they are spelled. The speller
-is a hierarchy of restaurants itself, one for each context of up to three
-preceding characters; contexts share the restaurant of the next shorter context
-as their parent. Who sits where is sampled by Gibbs sweeps, and probabilities
-are averages over the sweeps after the first ones.
+Every text has restaurants of its own, one for each context of up to two
+preceding words; contexts share the restaurant of the next shorter context as
+their parent, and all texts share the restaurant of the corpus. A word's
+probability thus depends on what stands before it in its text, never on what
+follows. Within a text each dish keeps one table per restaurant.
+
+The tables of the corpus restaurant are served by a speller: words nobody has
+seen yet get their probability from how they are spelled. The speller is such a
+hierarchy too, one restaurant for each context of up to three preceding
+characters. Who sits where in the corpus and in the speller is sampled by Gibbs
+sweeps, and probabilities are averages over the sweeps after the first ones.
 
 Counts cover every training text. The speller's size is fixed, since contexts
 are folded to 15 bits. The vocabulary is not, so it is never brought to one
@@ -31,13 +36,15 @@ from pyspark.sql import functions as F
 
 from shelfspark.config import new_run_dir
 from shelfspark.llm import crf
-from shelfspark.llm.text import Texts, ranges, row_sums, text_slices
+from shelfspark.llm.text import Texts, mix, ranges, row_sums, text_slices
 
 BLOCK_BYTES = 16 << 20
 FOLD, DEPTH = 5, 3                     # bits kept of each context character, and their number
 DISCOUNT, STRENGTH = 0.6, 1.0
 SWEEPS, BURN_IN = 6, 2
 SPACE, END = 0x20, 0x0A
+CONTEXT_WORDS = 2
+TEXT_DISCOUNT, TEXT_STRENGTH = 0.8, 4.0
 ADDED = 0.1                            # of the add-constant score that the model is compared with
 
 
@@ -131,6 +138,42 @@ def _distinct(column: pa.Array) -> tuple[Texts, np.ndarray, np.ndarray, np.ndarr
     return texts, *np.unique(texts.words, return_index=True, return_inverse=True)
 
 
+def _earlier(group: np.ndarray, *weights: np.ndarray) -> list[np.ndarray]:
+    """For each item, what the items before it in its group weigh together."""
+    order = np.argsort(group, kind="stable")
+    opens = np.append(True, group[order][1:] != group[order][:-1])[:len(order)]
+    found = []
+    for weight in weights:
+        before = np.cumsum(weight[order]) - weight[order]
+        found.append(np.empty(len(order)))
+        found[-1][order] = before - before[opens][np.cumsum(opens) - 1]
+    return found
+
+
+def text_probabilities(row: np.ndarray, words: np.ndarray, corpus: np.ndarray) -> np.ndarray:
+    """Probability of each word after those before it in its text.
+
+    ``row`` numbers the texts, whose words (64-bit hashes) lie one after the
+    other; ``corpus`` is each word's probability in the corpus restaurant.
+    """
+    contexts = [mix(row.astype(np.uint64))]
+    for back in range(1, min(CONTEXT_WORDS, len(row) - 1) + 1):
+        before = np.zeros_like(words)
+        before[back:] = np.where(row[back:] == row[:-back], words[:-back], np.uint64(0))
+        contexts.append(mix(contexts[-1] ^ before + np.uint64(back)))
+    customers, seating = np.ones(len(row)), []
+    for context in reversed(contexts):
+        [same] = _earlier(mix(context + words), customers)
+        tables = customers * (same == 0)
+        seating.append((same, *_earlier(context, customers, tables)))
+        customers = tables                                               # a table is a customer of the parent
+    chance = corpus
+    for same, seated, tables in reversed(seating):
+        chance = ((np.maximum(same - TEXT_DISCOUNT, 0) + (TEXT_STRENGTH + TEXT_DISCOUNT * tables) * chance)
+                  / (TEXT_STRENGTH + seated))
+    return chance
+
+
 def _spelled(speller: np.ndarray, texts: Texts, example: np.ndarray) -> np.ndarray:
     cells, bounds = _spelling(texts.data, texts.starts[example], texts.ends[example])
     return row_sums(speller.ravel()[cells].astype(np.float64), bounds)
@@ -158,7 +201,10 @@ def score(documents: DataFrame, training: Column, key: str = "doc_id", text: str
 
     def ask(table: pa.Table) -> pa.Table:
         texts, hashes, example, word = _distinct(table["text"])
-        trained = np.bincount(word, table["train"].to_numpy()[texts.row], minlength=len(hashes)).astype("<u4")
+        train = table["train"].to_numpy()[texts.row]
+        trained = np.bincount(word, train, minlength=len(hashes)).astype("<u4")
+        held = np.unique(texts.row[train] * len(hashes) + word[train]) % max(len(hashes), 1)      # one table per text
+        guests = np.bincount(held, minlength=len(hashes)).astype("<u4")
         spelled = _spelled(shared.value, texts, example).astype("<f4")
         bucket = (hashes % np.uint64(buckets)).astype(np.int64)
         order = np.argsort(bucket, kind="stable")
@@ -166,12 +212,14 @@ def score(documents: DataFrame, training: Column, key: str = "doc_id", text: str
         parts = lambda values: [p.tobytes() for p in np.split(values[order], first[1:])] if len(filled) else []
         block = table["block"][0].as_py()
         return pa.table({"bucket": filled, "block": np.full(len(filled), block), "words": pa.array(parts(hashes), pa.binary()),
-                         "counts": pa.array(parts(trained), pa.binary()), "spelled": pa.array(parts(spelled), pa.binary())})
+                         "counts": pa.array(parts(trained), pa.binary()), "guests": pa.array(parts(guests), pa.binary()),
+                         "spelled": pa.array(parts(spelled), pa.binary())})
 
     def answer(table: pa.Table) -> pa.Table:
         joined = lambda name, kind: np.frombuffer(b"".join(table[name].to_pylist()), dtype=kind)
         words, example, word = np.unique(joined("words", "<u8"), return_index=True, return_inverse=True)
-        customers = np.bincount(word, joined("counts", "<u4"), minlength=len(words))
+        counts = np.bincount(word, joined("counts", "<u4"), minlength=len(words))
+        customers = np.bincount(word, joined("guests", "<u4"), minlength=len(words))
         base = 10.0 ** joined("spelled", "<f4")[example].astype(np.float64)
         random = np.random.default_rng(table["bucket"][0].as_py())
         tables, mean = np.minimum(customers, 1), np.zeros(len(words))
@@ -184,41 +232,45 @@ def score(documents: DataFrame, training: Column, key: str = "doc_id", text: str
         parts = lambda values: pa.array([p.tobytes() for p in np.split(values[word], cuts)], pa.binary())
         once = np.zeros(len(table))
         once[0] = 1
-        return pa.table({"bucket": table["bucket"], "block": table["block"], "counts": parts(customers.astype("<u4")),
-                         "tables": parts(mean.astype("<f4")), "n_tokens": (once * customers.sum()).astype(np.int64),
-                         "n_words": (once * (customers > 0).sum()).astype(np.int64), "n_tables": once * mean.sum()})
+        return pa.table({"bucket": table["bucket"], "block": table["block"], "counts": parts(counts.astype("<u4")),
+                         "seated": parts((customers - DISCOUNT * mean).astype("<f4")),
+                         "n_tokens": (once * counts.sum()).astype(np.int64), "n_words": (once * (counts > 0).sum()).astype(np.int64),
+                         "n_guests": once * customers.sum(), "n_tables": once * mean.sum()})
 
     asked = blocked.groupBy("block").applyInArrow(
-        ask, "bucket long, block long, words binary, counts binary, spelled binary")
+        ask, "bucket long, block long, words binary, counts binary, guests binary, spelled binary")
     folder = new_run_dir(spark, "vocabulary_answers")
     asked.groupBy("bucket").applyInArrow(
-        answer, "bucket long, block long, counts binary, tables binary, n_tokens long, n_words long, n_tables double"
+        answer, "bucket long, block long, counts binary, seated binary, n_tokens long, n_words long, n_guests double, n_tables double"
     ).write.parquet(folder)
     answers = spark.read.parquet(folder)
-    n_tokens, n_words, n_tables = answers.agg(F.sum("n_tokens"), F.sum("n_words"), F.sum("n_tables")).first()
-    n_tokens, n_words, n_tables = (n_tokens or 0) + ends, (n_words or 0) + (ends > 0), (n_tables or 0) + (ends > 0)
-
-    def probability(counts: np.ndarray, tables: np.ndarray, spelled: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        new = (STRENGTH + DISCOUNT * n_tables) * 10.0 ** spelled
-        return (np.log10((counts - DISCOUNT * tables + new) / (STRENGTH + n_tokens)),
-                np.log10((counts + ADDED) / (n_tokens + ADDED * (n_words + 1))))
+    n_tokens, n_words, n_guests, n_tables = (x or 0 for x in answers.agg(
+        *(F.sum(c) for c in ("n_tokens", "n_words", "n_guests", "n_tables"))).first())
+    n_tokens, n_guests = n_tokens + ends, n_guests + ends                # the end of a text counts as a word
+    n_words, n_tables = n_words + (ends > 0), n_tables + (ends > 0)
 
     def finish(texts_table: pa.Table, answer_table: pa.Table) -> pa.Table:
         texts, hashes, example, word = _distinct(texts_table["text"])
         order = np.argsort((hashes % np.uint64(buckets)).astype(np.int64), kind="stable")
         answer_table = answer_table.sort_by("bucket")
-        counts, tables = np.zeros(len(hashes)), np.zeros(len(hashes))
+        counts, seated = np.full(len(hashes) + 1, float(ends)), np.full(len(hashes) + 1, (ends > 0) * (ends - DISCOUNT))
         counts[order] = np.frombuffer(b"".join(answer_table["counts"].to_pylist()), dtype="<u4")
-        tables[order] = np.frombuffer(b"".join(answer_table["tables"].to_pylist()), dtype="<f4")
-        model, base = probability(counts, tables, _spelled(shared.value, texts, example))
-        end_model, end_base = probability(np.array([ends]), np.array([min(ends, 1)]), shared.value[0, END:END + 1].astype(np.float64))
+        seated[order] = np.frombuffer(b"".join(answer_table["seated"].to_pylist()), dtype="<f4")
+        spelled = np.append(_spelled(shared.value, texts, example), shared.value[0, END])
+        corpus = (seated + (STRENGTH + DISCOUNT * n_tables) * 10.0 ** spelled) / (STRENGTH + n_guests)
+        base = np.log10((counts + ADDED) / (n_tokens + ADDED * (n_words + 1)))
+
+        last = texts.first[1:]                                           # every text's end follows its last word
+        word, row = np.insert(word, last, len(hashes)), np.insert(texts.row, last, np.arange(texts.rows))
+        bounds = texts.first + np.arange(texts.rows + 1)
+        model = np.log10(text_probabilities(row, np.append(hashes, np.uint64(END))[word], corpus[word]))
         return pa.table({
-            "key": texts_table["key"], "n_tokens": texts.counts + 1, "n_known": texts.per_row(counts[word] > 0) + int(ends > 0),
-            "train_tokens": np.full(texts.rows, n_tokens), "base_score": texts.per_row(base[word]) + end_base,
-            "score": texts.per_row(model[word]) + end_model})
+            "key": texts_table["key"], "n_tokens": np.diff(bounds), "n_known": row_sums(counts[word] > 0, bounds),
+            "train_tokens": np.full(texts.rows, n_tokens), "base_score": row_sums(base[word], bounds),
+            "score": row_sums(model, bounds)})
 
     kind = documents.schema[key].dataType.simpleString()
-    return (blocked.groupBy("block").cogroup(answers.select("block", "bucket", "counts", "tables").groupBy("block"))
+    return (blocked.groupBy("block").cogroup(answers.select("block", "bucket", "counts", "seated").groupBy("block"))
             .applyInArrow(finish, f"key {kind}, n_tokens long, n_known long, train_tokens long, base_score double, score double")
             .withColumnRenamed("key", key))
 
