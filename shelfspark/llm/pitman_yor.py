@@ -44,7 +44,7 @@ DISCOUNT, STRENGTH = 0.6, 1.0
 SWEEPS, BURN_IN = 6, 2
 SPACE, END = 0x20, 0x0A
 CONTEXT_WORDS = 2
-TEXT_DISCOUNT, TEXT_STRENGTH = 0.8, 4.0
+TEXT_DISCOUNTS, TEXT_STRENGTHS = (0.8, 0.95, 0.3), (100.0, 1.0, 0.1)      # by the number of preceding words
 ADDED = 0.1                            # of the add-constant score that the model is compared with
 
 
@@ -139,14 +139,19 @@ def _distinct(column: pa.Array) -> tuple[Texts, np.ndarray, np.ndarray, np.ndarr
 
 
 def _earlier(group: np.ndarray, *weights: np.ndarray) -> list[np.ndarray]:
-    """For each item, what the items before it in its group weigh together."""
-    order = np.argsort(group, kind="stable")
-    opens = np.append(True, group[order][1:] != group[order][:-1])[:len(order)]
+    """For each item, what the items before it in its group (a 64-bit hash) weigh together."""
+    bits = np.uint64(len(group).bit_length())                            # the low ones make room for the position
+    ordered = np.sort(group >> bits << bits | np.arange(len(group), dtype=np.uint64))
+    order = (ordered & (np.uint64(1) << bits) - np.uint64(1)).astype(np.int64)
+    ordered >>= bits
+    opens = np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1])[:len(order)])
+    sizes = np.diff(np.append(opens, len(order)))
     found = []
     for weight in weights:
-        before = np.cumsum(weight[order]) - weight[order]
+        weight = weight[order]
+        before = np.cumsum(weight) - weight
         found.append(np.empty(len(order)))
-        found[-1][order] = before - before[opens][np.cumsum(opens) - 1]
+        found[-1][order] = before - np.repeat(before[opens], sizes)
     return found
 
 
@@ -168,9 +173,8 @@ def text_probabilities(row: np.ndarray, words: np.ndarray, corpus: np.ndarray) -
         seating.append((same, *_earlier(context, customers, tables)))
         customers = tables                                               # a table is a customer of the parent
     chance = corpus
-    for same, seated, tables in reversed(seating):
-        chance = ((np.maximum(same - TEXT_DISCOUNT, 0) + (TEXT_STRENGTH + TEXT_DISCOUNT * tables) * chance)
-                  / (TEXT_STRENGTH + seated))
+    for (same, seated, tables), discount, strength in zip(reversed(seating), TEXT_DISCOUNTS, TEXT_STRENGTHS):
+        chance = (np.maximum(same - discount, 0) + (strength + discount * tables) * chance) / (strength + seated)
     return chance
 
 
