@@ -40,16 +40,17 @@ def stream_table(spark: SparkSession, base_dir: str, name: str,
     return reader.parquet(glob)
 
 
-def scan_csv(spark: SparkSession, path: str, schema=None) -> DataFrame:
+def scan_csv(spark: SparkSession, path: str, schema=None, multi_line: bool = True) -> DataFrame:
     """Read a CSV export with a header row.
 
     Quoted fields may hold commas, doubled quotes and newlines. With a declared
     schema every column is read as text and then cast by name, so the file's
     column order does not matter and ISBNs keep their leading zeros; only an
-    empty field is null.
+    empty field is null. A file whose fields hold no newlines can be read with
+    ``multi_line=False``, which splits it over many tasks.
     """
     reader = (spark.read.option("header", True).option("escape", '"')
-              .option("multiLine", True).option("mode", "PERMISSIVE"))
+              .option("multiLine", multi_line).option("mode", "PERMISSIVE"))
     if schema is None:
         return reader.option("inferSchema", True).csv(path)
     raw = reader.csv(path)
@@ -67,7 +68,7 @@ def load_catalog(spark: SparkSession, base_dir: str, fmt: str = "parquet") -> di
     if fmt == "parquet":
         return {name: read_table(spark, base_dir, name) for name in CATALOG_TABLES}
     if fmt == "csv":
-        return {name: scan_csv(spark, table_path(base_dir, name, "csv"), TABLES[name])
+        return {name: scan_csv(spark, table_path(base_dir, name, "csv"), TABLES[name], multi_line=name == "books")      # titles hold newlines
                 for name in CATALOG_TABLES}
     raise ValueError(f"unsupported catalogue format: {fmt}")
 

@@ -14,7 +14,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 from pyspark.errors import AnalysisException
 
 
@@ -22,11 +22,20 @@ def write_batch(df: DataFrame, target: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{target}/batch_id={batch_id}")
 
 
+def _read_log(spark: SparkSession, target: str, schema: StructType) -> DataFrame | None:
+    """All batches written so far, or None before the first; any other failure to read is raised."""
+    try:
+        return spark.read.schema(StructType([*schema.fields, StructField("batch_id", LongType())])).parquet(target)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 def read_current(spark: SparkSession, target: str, keys: list[str], schema: StructType) -> DataFrame:
     """The latest row per key; an empty table before the first batch."""
-    try:
-        log = spark.read.parquet(target)
-    except AnalysisException:
+    log = _read_log(spark, target, schema)
+    if log is None:
         return spark.createDataFrame([], schema)
     latest = F.max("batch_id").over(Window.partitionBy(*keys))
     return (log.withColumn("_latest", latest).where(F.col("batch_id") == F.col("_latest"))
@@ -36,10 +45,10 @@ def read_current(spark: SparkSession, target: str, keys: list[str], schema: Stru
 def read_before(spark: SparkSession, target: str, keys: list[str], schema: StructType,
                 batch_id: int) -> DataFrame:
     """The table as it stood before batch ``batch_id`` (used to merge a batch)."""
-    try:
-        log = spark.read.parquet(target).where(F.col("batch_id") < batch_id)
-    except AnalysisException:
+    log = _read_log(spark, target, schema)
+    if log is None:
         return spark.createDataFrame([], schema)
+    log = log.where(F.col("batch_id") < batch_id)
     latest = F.max("batch_id").over(Window.partitionBy(*keys))
     return (log.withColumn("_latest", latest).where(F.col("batch_id") == F.col("_latest"))
             .select(*schema.fieldNames()))

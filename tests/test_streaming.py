@@ -123,3 +123,13 @@ def test_place_merge(spark, folder, tmp_out):
     _run_twice(spark, folder, "places", tmp_out, lambda s: jobs.start_place_merge(s, target, ckpt))
     want = place_plans.current_places(spark, folder).drop("n_snapshots")
     _same(jobs.read_places(spark, target), want)
+
+
+def test_unreadable_table_is_not_taken_for_an_empty_one(spark, tmp_out):
+    from shelfspark.streaming.upsert import read_current
+    assert read_current(spark, f"{tmp_out}/none", ["book_id"], jobs.BOOK_COUNTS_SCHEMA).count() == 0
+    os.makedirs(f"{tmp_out}/t/batch_id=0")
+    with open(f"{tmp_out}/t/batch_id=0/part-0.parquet", "w") as f:
+        f.write("made-up damage")
+    with pytest.raises(Exception, match="(?i)parquet"):
+        read_current(spark, f"{tmp_out}/t", ["book_id"], jobs.BOOK_COUNTS_SCHEMA).count()
