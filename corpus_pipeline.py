@@ -25,8 +25,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies."""
-    copies = jaccard_join.near_copies(docs).where("component_id != doc_id")
+    """Keep the document with the smallest id of each group that shares four fifths of its runs of five words."""
+    copies = jaccard_join.near_copies(docs, size=5, percent=80).where("component_id != doc_id")
     return docs.join(copies.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
 
 
