@@ -99,7 +99,7 @@ def labelled_strings(documents: DataFrame, key: str = "doc_id", text: str = "tex
              F.regexp_extract_all(content, F.lit(ACCESS_KEY), F.lit(0)),
              F.regexp_extract_all(content, F.lit(HEX), F.lit(0))]
     secret = F.filter(F.flatten(F.array(*known)), lambda s: (F.length(s) >= 16) & s.rlike("[0-9]"))
-    plain = F.regexp_extract_all(content, F.lit(r"(?<![A-Za-z0-9+/_=-])[A-Za-z_-]{6,}(?![A-Za-z0-9+/_=-])"), F.lit(0))
+    plain = F.regexp_extract_all(content, F.lit(r"(?<![A-Za-z0-9+/_=-])[A-Za-z+/_=-]{6,}(?![A-Za-z0-9+/_=-])"), F.lit(0))
     return (chosen.select(F.explode(secret).alias("string"), F.lit(True).alias("secret"))
             .unionByName(chosen.select(F.explode(plain).alias("string"), F.lit(False).alias("secret"))))
 
@@ -113,7 +113,7 @@ def secret_spans(text: Column, weights: list[float], threshold: float = THRESHOL
         _matches(text, ACCESS_KEY, 1, always), _matches(text, HEX, 2, always))
     table = F.split(F.lit(",".join(f"{w:.2f}" for w in weights)), ",").cast("array<double>")
     ratio = lambda m: F.aggregate(_pairs(m), F.lit(0.0), lambda total, pair: total + F.get(table, pair))
-    random = _matches(text, STRING, 3, lambda m: m.rlike("[0-9]") & m.rlike("[A-Za-z]") & (ratio(m) > threshold))
+    random = _matches(text, STRING, 3, lambda m: m.rlike("[A-Za-z]") & (ratio(m) > threshold))
     return known, random
 
 
