@@ -3,17 +3,20 @@
 Byte-level BPE cuts a text before a space that stands between words, so the ids
 of "the old book" are those of "the", " old" and " book" in a row. Words recur,
 so each is encoded once, and texts are put together from the ids of their
-words. Texts with runs of white space, where that rule fails, are encoded whole.
+words. Texts with runs of white space, where that rule fails, are encoded whole,
+and so are those that hold the string of an added token such as <|endoftext|>.
 """
 
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import tiktoken
+from tokenizers import Tokenizer
 
 from shelfspark.llm.text import Texts, once_per_process, ranges, span_hashes, text_slices
 
@@ -42,13 +45,16 @@ class Encoder:
     """Encodes texts to unsigned 32-bit ids.
 
     ``path`` names the JSON file of a byte-level BPE tokenizer whose ids follow
-    the order of its merges. Special tokens' strings in a text are ordinary text.
+    the order of its merges. The string of an added token is that token in a text too.
     """
 
     def __init__(self, path: str):
         with open(path, encoding="utf-8") as file:
             vocabulary = json.load(file)
         special = {t["id"] for t in vocabulary["added_tokens"]}
+        strings = [re.escape(t["content"].encode()) for t in vocabulary["added_tokens"]]
+        self.added = re.compile(b"(?=" + b"|".join(strings) + b")") if strings else None
+        self.with_added = Tokenizer.from_file(path)
         value = _byte_values()
         ranks = {bytes(value[c] for c in token): i
                  for token, i in vocabulary["model"]["vocab"].items() if i not in special}
@@ -64,6 +70,7 @@ class Encoder:
         self.ids = np.empty(0, dtype=np.uint32)
 
     def encode(self, text: bytes) -> np.ndarray:
+        """The ids of a text without added tokens."""
         return np.array(self.tokenizer.encode_ordinary(text.decode()), dtype=np.uint32)
 
     def _learn(self, data: np.ndarray, hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> None:
@@ -111,10 +118,15 @@ class Encoder:
         after = data[np.minimum(space + 1, len(data) - 1)]
         before = data[np.maximum(space - 1, 0)]
         loose = np.unique(row[last | (after == SPACE) | (_MAYBE_BLANK_END[before] & _MAYBE_BLANK_START[after])])
-        if len(loose):
+        added = [m.start() for m in self.added.finditer(data.tobytes())] if self.added else []
+        holds_added = np.unique(np.searchsorted(offsets, added, side="right") - 1)
+        if len(loose) or len(holds_added):
             parts = [ids[a:b] for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
             for i in loose:
                 parts[i] = self.encode(data[offsets[i]:offsets[i + 1]].tobytes())
+            for i in holds_added:
+                text = data[offsets[i]:offsets[i + 1]].tobytes().decode()
+                parts[i] = np.array(self.with_added.encode(text, add_special_tokens=False).ids, dtype=np.uint32)
             ids, bounds = np.concatenate(parts), np.cumsum([0, *map(len, parts)])
         return ids, bounds
 
