@@ -10,8 +10,8 @@ A repeated path without branches keeps its distance to its source, so its pieces
 compact to one span where neighbours on one diagonal of document and source touch.
 Spans thus run as far as text and source agree.
 
-Two edges count as equal if 48 bits of the hash of their least k-mer and 40 bits of
-their own hash agree. Bundles repeated within one slice of a task are settled
+Two edges count as equal if 48 bits of the hash of their least k-mer and all 64 bits
+of their own hash agree. Bundles repeated within one slice of a task are settled
 there; only the earliest is sent on, which keeps common passages from piling up.
 
 Documents without a key are left out. Null and empty texts have no words.
@@ -33,7 +33,7 @@ from shelfspark.llm.text import Texts, mix, ranges, span_hashes, text_slices
 
 WINDOW = 20
 INNER = 6                  # words of the k-mers that edges are bundled by
-OWN_BYTES = 5              # bytes of an edge's own hash that travel with it
+EDGE_BYTES = 8             # of an edge's hash
 EDGES_AT_ONCE = 2_000_000
 
 BUNDLE = "bundle long, doc long, start long, n long, edges binary"
@@ -68,12 +68,12 @@ def _bundles(texts: Texts, docs: np.ndarray, window: int) -> pa.RecordBatch | No
     source[order] = order[earliest[same]]
     settled = (doc != doc[source]) | (start != start[source])
     sent = np.where(settled, 0, n)
-    own = edges[ranges(opens, sent)].view(np.uint8).reshape(-1, 8)[:, :OWN_BYTES].tobytes()
-    offsets = np.append(0, np.cumsum(sent) * OWN_BYTES).astype(np.int32)
+    own = edges[ranges(opens, sent)].tobytes()
+    offsets = np.append(0, np.cumsum(sent) * EDGE_BYTES).astype(np.int32)
     # A settled bundle goes where its document's number leads and is passed through; its source fills its edges.
     coordinates = np.stack([doc[source], start[source]], axis=1).astype("<i8")
     if settled.any():
-        lengths = np.where(settled, 16, sent * OWN_BYTES)
+        lengths = np.where(settled, 16, sent * EDGE_BYTES)
         content = np.empty(int(lengths.sum()), dtype=np.uint8)
         begin = np.cumsum(lengths) - lengths
         content[ranges(begin[~settled], lengths[~settled])] = np.frombuffer(own, dtype=np.uint8)
@@ -98,12 +98,10 @@ def _pieces(rows: pa.Table) -> pa.RecordBatch:
     open_rows = np.flatnonzero(n > 0)
     open_rows = open_rows[np.lexsort((start[open_rows], doc[open_rows]))]
     counts = n[open_rows]
-    edges = np.zeros((int(counts.sum()), 8), dtype=np.uint8)
-    edges[:, :OWN_BYTES] = content[ranges(offsets[open_rows], counts * OWN_BYTES)].reshape(-1, OWN_BYTES)
-    _, group = np.unique(key[open_rows], return_inverse=True)
-    names = edges.view("<u8").ravel() | np.repeat(group.astype(np.uint64), counts) << np.uint64(8 * OWN_BYTES)
-    _, earliest, same = np.unique(names, return_index=True, return_inverse=True)
-    source = earliest[same]
+    edges = content[ranges(offsets[open_rows], counts * EDGE_BYTES)].view("<u8")
+    _, earliest, same = np.unique(edges, return_index=True, return_inverse=True)
+    source, bundle = earliest[same], np.repeat(key[open_rows], counts)
+    source = np.where(bundle == bundle[source], source, np.arange(len(source)))
     edge_doc, edge_start = np.repeat(doc[open_rows], counts), ranges(start[open_rows], counts)
     later = np.flatnonzero((edge_doc != edge_doc[source]) | (edge_start != edge_start[source]))
     d, s, sd, ss = edge_doc[later], edge_start[later], edge_doc[source[later]], edge_start[source[later]]
@@ -121,7 +119,7 @@ def _meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     held = 0
     for batch in batches:
         waiting.append(batch)
-        held += batch.column(4).nbytes // OWN_BYTES
+        held += batch.column(4).nbytes // EDGE_BYTES
         if held > EDGES_AT_ONCE:
             rows = pa.Table.from_batches(waiting)
             keys = rows.column(0).to_numpy()
@@ -129,7 +127,7 @@ def _meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if cut:
                 yield _pieces(rows.slice(0, cut))
             waiting = rows.slice(cut).combine_chunks().to_batches()
-            held = sum(b.column(4).nbytes for b in waiting) // OWN_BYTES if cut else 0
+            held = sum(b.column(4).nbytes for b in waiting) // EDGE_BYTES if cut else 0
     if waiting:
         yield _pieces(pa.Table.from_batches(waiting))
 
