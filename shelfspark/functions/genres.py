@@ -46,8 +46,9 @@ GENRE_STEPS: list[tuple[str, str]] = [
     (r"FICTION", "Fiction"),
     # 7. a final segment of three or more name characters (a title); single
     #    characters are repeated instead of runs, which matches the same text
-    #    without exponential backtracking
-    (r"(?d),(?:[A-Za-z0-9:()']" + PY_SPACE + r"?){3,}$", ""),
+    #    without exponential backtracking, and the possessive repetition runs as
+    #    a loop, so a segment of any length fits the stack
+    (r"(?d),(?:[A-Za-z0-9:()']" + PY_SPACE + r"?){3,}+$", ""),
     # 8. everything from the first spaced dash
     (r"(?d) - .*$", ""),
     # 9. slashes separate segments too

@@ -54,7 +54,7 @@ settled AS (
 
 def _re2(pattern: str) -> str:
     """A Java pattern of the clean-up as an RE2 pattern inside a SQL literal."""
-    return pattern.replace("(?d)", "").replace(PY_SPACE, PY_SPACE_RE2).replace("'", "''")
+    return pattern.replace("(?d)", "").replace("}+", "}").replace(PY_SPACE, PY_SPACE_RE2).replace("'", "''")
 
 
 def _genre_sql(text: str) -> str:

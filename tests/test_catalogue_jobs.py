@@ -11,10 +11,11 @@ import pytest
 
 from shelfspark.functions.isbn import isbn13_exact, repaired_isbn10
 from shelfspark.functions.text import fold_tag_name_py
-from shelfspark.plans.catalog import isbn_repair
+from shelfspark.plans.catalog import book_lines_check, isbn_repair
 from shelfspark.plans.learning import rating_prediction_backtest
 from shelfspark.plans.places import collected_places
 from shelfspark.plans.tags import merged_book_tags
+from shelfspark.sources.schemas import BOOKS
 from shelfspark.sources.tables import read_table
 
 
@@ -67,6 +68,14 @@ def test_isbn_repair(spark, tmp_out):
     assert tuple(text.select(repaired_isbn10("a"), isbn13_exact("b")).first()) == ("000000123X", True)
 
 
+def test_book_ids_of_lines_are_only_digits(spark, tmp_out):
+    lines = ["123\tA\teng\t\t", "123\r\tA\teng\t\t", "123\n\tA\teng\t\t", " 123\tA\teng\t\t"]
+    spark.createDataFrame([(x,) for x in lines], "line string").write.parquet(os.path.join(tmp_out, "book_lines.parquet"))
+    spark.createDataFrame([(123, *[None] * 9)], BOOKS).write.parquet(os.path.join(tmp_out, "books.parquet"))
+    got = {r.line: (r.book_id, r.issue) for r in book_lines_check(spark, tmp_out).collect()}
+    assert got == {lines[0]: (123, "ok"), **{x: (None, "bad_book_id") for x in lines[1:]}}
+
+
 def test_backtest_beats_the_plain_average(spark, sf001, tmp_out):
     rating_prediction_backtest(spark, sf001, report=os.path.join(tmp_out, "errors"))
     [errors] = spark.read.json(os.path.join(tmp_out, "errors")).collect()

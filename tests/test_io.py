@@ -7,6 +7,7 @@ import glob
 import json
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from shelfspark.operators import ratings as rating_ops
@@ -15,7 +16,7 @@ from shelfspark.plans import catalog, rating_documents, tags
 from shelfspark.sources.schemas import BOOKS, RATINGS
 from shelfspark.sources.sinks import (to_json_documents, write_documents, write_enriched_lines,
                                       write_records)
-from shelfspark.sources.tables import load_catalog, read_table, register_views, scan_csv
+from shelfspark.sources.tables import ColumnMismatch, load_catalog, read_table, register_views, scan_csv
 
 
 def _write(path, text):
@@ -38,6 +39,35 @@ def test_scan_csv_keeps_quotes_newlines_and_zeros(spark, tmp_out):
     assert cleaned == {7: "9780000000010", 8: None}
 
 
+def test_unreadable_csv_lines_are_set_aside(spark, tmp_out):
+    # A made-up export with a word for a number, a broken time, and lines with too many and too few fields.
+    path, rejects = os.path.join(tmp_out, "ratings.csv"), os.path.join(tmp_out, "rejects")
+    _write(path, "rating,user_id,book_id,rated_at\n5,1,10,2024-01-02 03:04:05\nfive,1,11,\n4,2,10,yesterday\n"
+                 "3,3,10,2024-01-02,x\n2,4\n,5,,\n")
+    for multi_line in (True, False):
+        rows = scan_csv(spark, path, RATINGS, multi_line, rejects=rejects)
+        assert sorted((r.user_id, r.book_id, r.rating) for r in rows.collect()) == [(1, 10, 5), (5, None, None)]
+        reasons = {r.line: r.reason for r in spark.read.parquet(rejects).collect()}
+        assert reasons["3,3,10,2024-01-02,x"] == reasons["2,4"] == "wrong number of fields"
+        assert {r for r in reasons.values() if "fields" not in r} == {
+            "rating is no bigint: five", "rated_at is no timestamp: yesterday"}
+        with pytest.raises(Exception, match="is no|wrong number"):
+            scan_csv(spark, path, RATINGS, multi_line).collect()
+
+
+def test_renamed_columns_are_named_in_the_error(spark, tmp_out):
+    spark.createDataFrame([(1, 2, 3, None)], RATINGS).withColumnRenamed("rating", "stars").write.parquet(
+        os.path.join(tmp_out, "ratings.parquet"))
+    with pytest.raises(ColumnMismatch, match="no column rating, but has stars"):
+        read_table(spark, tmp_out, "ratings")
+    _write(os.path.join(tmp_out, "ratings.csv"), "user_id,book_id,stars\n1,2,3\n")
+    with pytest.raises(ColumnMismatch, match="no column rating, rated_at, but has stars"):
+        scan_csv(spark, os.path.join(tmp_out, "ratings.csv"), RATINGS)
+    spark.createDataFrame([("1", 2)], "user_id string, book_id int").write.parquet(os.path.join(tmp_out, "to_read.parquet"))
+    with pytest.raises(ColumnMismatch, match="user_id holds string, not bigint"):
+        read_table(spark, tmp_out, "to_read")
+
+
 def test_load_catalog_from_csv_registers_views(spark, tmp_out):
     _write(os.path.join(tmp_out, "ratings.csv"), "user_id,book_id,rating\n1,10,5\n2,10,4\n")
     _write(os.path.join(tmp_out, "books.csv"), "book_id,isbn\n10,0000000011\n")

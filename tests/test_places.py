@@ -85,9 +85,9 @@ def test_paged_results(spark):
 def test_text_after_json_makes_it_invalid(spark):
     # Made-up bodies.
     whole = ['{"a":1}', ' {"a":[1,{"b":"]}"}]} \n', '{}', '{"a":1,"b":2}']
-    broken = ['{"a":1} x', '{"a":1}{"a":2}', '{"a":1},{"a":2}', '{"a":1}]', '{"a":1}] x', '{"a":1}} x', '{"a":1},"b":2', '{"a":', '', None]
+    broken = ["{'a':1}", '{"a":NaN}', '{"a":Infinity}', '{"a":1} x', '{"a":1}{"a":2}', '{"a":1},{"a":2}', '{"a":1}]', '{"a":1}] x', '{"a":1}} x', '{"a":1},"b":2', '{"a":', '', None]
     rows = spark.createDataFrame([(b,) for b in whole + broken], "body string")
-    assert [r.ok for r in rows.select(ops.is_one_json_value("body").alias("ok")).collect()] == [True] * 4 + [False] * 10
+    assert [r.ok for r in rows.select(ops.is_one_json_value("body").alias("ok")).collect()] == [True] * 4 + [False] * 13
 
 
 @pytest.mark.parametrize("length", [300, 3000])
