@@ -17,7 +17,7 @@ from shelfspark.operators import pages as ops
 from shelfspark.operators.ratings import rating_stats_by
 from shelfspark.operators.tags import top_tags_per_book as top_named_tags
 from shelfspark.sources.sinks import write_documents, write_enriched_lines
-from shelfspark.sources.lines import scan_keyed_lines
+from shelfspark.sources.lines import number_lines, scan_keyed_lines
 from shelfspark.sources.tables import read_table
 
 # Default search address for the retry list: the caller supplies the real
@@ -177,23 +177,27 @@ SELECT * FROM books_with_genre
 
 
 
+def _enriched_lines(spark: SparkSession, base_dir: str, lines_path: str | None, numbered: bool = True) -> DataFrame:
+    """``line_no`` (null if not ``numbered``), ``value``, ``isbn``, ``status`` and ``genre`` of every export line."""
+    lines = scan_keyed_lines(spark, lines_path) if lines_path else read_table(spark, base_dir, "book_lines")
+    lines = number_lines(lines) if numbered else lines.withColumn("line_no", F.lit(None).cast("long"))
+    lines = lines.withColumn("isbn", ops.line_isbn("line"))
+    enriched = ops.attach_settled(lines, "isbn", _settled(spark, base_dir))
+    return enriched.select("line_no", F.concat(F.col("line"), F.lit("\t"), F.col("genre")).alias("value"),
+                           "isbn", "status", "genre")
+
+
 def isbn_genre_enrichment(spark: SparkSession, base_dir: str, output: str | None = None,
                           lines_path: str | None = None) -> DataFrame:
     """Every export line with the genre of its ISBN: ``value`` is the line, a
     tab and the genre. Lines come from the ``book_lines`` table or, with
     ``lines_path``, from a raw text export. With ``output`` the value lines
-    replace the text folder there; the result depends only on the inputs, so
-    a rerun after a stop gives the same files."""
-    if lines_path:
-        lines = scan_keyed_lines(spark, lines_path).select("line", "isbn")
-    else:
-        lines = read_table(spark, base_dir, "book_lines").withColumn("isbn", ops.line_isbn("line"))
-    enriched = ops.attach_settled(lines, "isbn", _settled(spark, base_dir))
-    result = enriched.select(F.concat(F.col("line"), F.lit("\t"), F.col("genre")).alias("value"),
-                             "isbn", "status", "genre")
+    replace the text folder there, in the order of the export; the result depends
+    only on the inputs, so a rerun after a stop gives the same files."""
+    result = _enriched_lines(spark, base_dir, lines_path, numbered=output is not None)
     if output:
-        write_enriched_lines(result, output)
-    return result
+        write_enriched_lines(result, output, order_by="line_no")
+    return result.drop("line_no")
 
 
 ISBN_GENRE_ENRICHMENT_SQL = "WITH" + PAGE_OUTCOMES_CTE + """,
@@ -207,6 +211,16 @@ SELECT line || chr(9) || genre AS value, isbn, status, genre FROM e
 
 
 
+def genre_export_in_order(spark: SparkSession, base_dir: str, output: str | None = None,
+                          lines_path: str | None = None) -> DataFrame:
+    """The lines of :func:`isbn_genre_enrichment` with their numbers in the export,
+    so that the result can take the export's place."""
+    result = _enriched_lines(spark, base_dir, lines_path).select("line_no", "value")
+    if output:
+        write_enriched_lines(result, output, order_by="line_no")
+    return result
+
+
 def pending_isbn_lookups(spark: SparkSession, base_dir: str,
                          prefix: str = DEFAULT_SEARCH_PREFIX,
                          suffix: str = DEFAULT_SEARCH_SUFFIX) -> DataFrame:

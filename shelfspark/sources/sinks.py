@@ -35,9 +35,12 @@ def write_records(df: DataFrame, target: str, fmt: str = "json", mode: str = "ap
     write_documents(df, target, fmt=fmt, mode=mode)
 
 
-def write_enriched_lines(df: DataFrame, path: str, column: str = "value") -> None:
+def write_enriched_lines(df: DataFrame, path: str, column: str = "value", order_by: str | None = None) -> None:
     """Replace ``path`` with one text line per row. The output is a pure
-    function of the input, so a rerun after a failure gives the same files."""
+    function of the input, so a rerun after a failure gives the same files.
+    With ``order_by`` the files, read by name, hold the lines in that order."""
+    if order_by:
+        df = df.orderBy(order_by)
     df.select(F.col(column).alias("value")).write.mode("overwrite").text(path)
 
 

@@ -9,8 +9,6 @@ row of the highest batch that wrote it.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -42,28 +40,13 @@ def read_current(spark: SparkSession, target: str, keys: list[str], schema: Stru
             .select(*schema.fieldNames()))
 
 
-def read_before(spark: SparkSession, target: str, keys: list[str], schema: StructType,
-                batch_id: int) -> DataFrame:
-    """The table as it stood before batch ``batch_id`` (used to merge a batch)."""
-    log = _read_log(spark, target, schema)
-    if log is None:
-        return spark.createDataFrame([], schema)
-    log = log.where(F.col("batch_id") < batch_id)
-    latest = F.max("batch_id").over(Window.partitionBy(*keys))
-    return (log.withColumn("_latest", latest).where(F.col("batch_id") == F.col("_latest"))
-            .select(*schema.fieldNames()))
-
-
 def run_upsert_stream(stream: DataFrame, target: str, checkpoint: str,
                       output_mode: str = "update",
-                      merge: Callable[[DataFrame, int], DataFrame] | None = None,
                       available_now: bool = True, query_name: str | None = None) -> StreamingQuery:
-    """Start a stream whose every micro-batch (optionally merged by ``merge``)
-    is written as that batch's partition of ``target``."""
+    """Start a stream whose every micro-batch is written as that batch's partition of ``target``."""
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        rows = merge(batch, batch_id) if merge else batch
-        write_batch(rows, target, batch_id)
+        write_batch(batch, target, batch_id)
 
     writer = (stream.writeStream.outputMode(output_mode).foreachBatch(sink)
               .option("checkpointLocation", checkpoint))

@@ -11,6 +11,7 @@ from shelfspark.functions.geo import haversine_m_py
 from shelfspark.operators import places as ops
 from shelfspark.operators.geo_join import within_radius
 from shelfspark.operators.graph import connected_components
+from shelfspark.operators.quadtree import covering_circles
 
 
 def _brute(searches, points):
@@ -104,3 +105,43 @@ def test_connected_components_chain(spark):
     assert comps[40] == (1, 40)
     assert comps[101] == (100, 2)
     assert comps[200] == (200, 1)
+
+
+def _distance_to_corner(lat, lng, level, row, column):
+    height, width = 180 / 2**level, 360 / 2**level
+    return max(haversine_m_py(lat, lng, -90 + height * (row + a), -180 + width * (column + b)) for a in (0, 1) for b in (0, 1))
+
+
+def _planned(points, most):
+    """Searches by splitting cells one at a time."""
+    points = [(lat, -180.0 if lng == 180 else lng) for lat, lng in points]
+    found, cells = set(), [(0, 0, 0)]
+    while cells:
+        level, i, j = cells.pop()
+        height, width = 180 / 2**level, 360 / 2**level
+        south, west = -90 + i * height, -180 + j * width
+        if not any(south <= lat and (lat < south + height or lat == 90 == south + height) and west <= lng < west + width
+                   for lat, lng in points):
+            continue
+        lat, lng = south + height / 2, west + width / 2
+        radius = _distance_to_corner(lat, lng, level, i, j)
+        inside = sum(haversine_m_py(lat, lng, a, b) <= radius for a, b in points)
+        if level < 25 and (level == 0 or radius > 50_000 or inside > most):
+            cells += [(level + 1, 2 * i + a, 2 * j + b) for a in (0, 1) for b in (0, 1)]
+        else:
+            found.add((lat, lng, level, inside))
+    return found
+
+
+def test_search_plan_equals_splitting_cell_by_cell(spark):
+    rng = random.Random(2)
+    points = [(41.9 + rng.gauss(0, 0.02), 12.5 + rng.gauss(0, 0.02)) for _ in range(150)]
+    points += [(78.2 + rng.gauss(0, 0.3), 15.6 + rng.gauss(0, 0.5)) for _ in range(30)]
+    points += [(-17.7, 179.99 + x / 1000) for x in range(11)] + [(90.0, 7.0), (-90.0, -180.0), (-90.0, 180.0), (-1e-20, 45.0)]
+    points += [(45.0, 90.0)] * 9 + [(45.0001, 90.0001)]                    # a crowded corner of many cells
+    df = spark.createDataFrame(points, "lat double, lng double")
+    found = covering_circles(df, 7, 50_000.0, levels_at_once=3).collect()
+    got = {(c.lat, c.lng, c.cell >> 50, c.n_points) for c in found}
+    assert len(found) == len(got) and got == _planned(points, 7)
+    for lat, lng in points:
+        assert any(haversine_m_py(c.lat, c.lng, lat, lng) <= c.radius_m + 1e-6 for c in found)
