@@ -20,21 +20,27 @@ from shelfspark.operators.geo_join import WHOLE_SPHERE_M, within_radius
 MAX_LEVEL = 25
 
 
-def _number(value: Column, low: float, size: Column, level: Column) -> Column:
-    """Number of the row or column that holds ``value``; its bounds are exact, so they settle what rounding blurs."""
+def _number(value: Column, low: float, span: float) -> Column:
+    """Number of the row or column of the last level that holds ``value``.
+
+    The bounds of cells are exact, so they settle what rounding blurs.
+    """
+    size = span / (1 << MAX_LEVEL)
     guess = F.floor((value - low) / size)
-    exact = (guess - F.when(value < low + guess * size, 1).otherwise(0)
-             + F.when(value >= low + (guess + 1) * size, 1).otherwise(0))
-    return F.least(exact, F.pow(F.lit(2.0), level).cast("long") - 1)         # latitude 90 is in the last row
+    return (guess - (value < low + guess * size).cast("long") + (value >= low + (guess + 1) * size).cast("long"))
 
 
-def cell_of(lat: str | Column, lng: str | Column, level: Column) -> Column:
-    """Id of the cell that holds a valid point; longitude 180 counts as -180."""
-    lat, lng = (F.col(c) if isinstance(c, str) else c for c in (lat, lng))
-    count = F.pow(F.lit(2.0), level)
-    row = _number(lat, -90.0, F.lit(180.0) / count, level)
-    column = _number(F.when(lng >= 180.0, F.lit(-180.0)).otherwise(lng), -180.0, F.lit(360.0) / count, level)
-    return F.shiftleft(level.cast("long"), 2 * MAX_LEVEL) + F.shiftleft(row.cast("long"), MAX_LEVEL) + column.cast("long")
+def at_levels(points: DataFrame, levels: range) -> DataFrame:
+    """Each point once for every level, with the ``cell`` that holds it; longitude 180 counts as -180."""
+    lng = F.when(F.col("lng") >= 180.0, F.lit(-180.0)).otherwise(F.col("lng"))
+    last_row = F.lit((1 << MAX_LEVEL) - 1)                    # holds latitude 90 too
+    return (points.withColumn("_row", F.least(_number(F.col("lat"), -90.0, 180.0), last_row))
+            .withColumn("_column", _number(lng, -180.0, 360.0))
+            .withColumn("_level", F.explode(F.lit([*levels])))
+            .withColumn("cell", F.expr(f"shiftleft(bigint(_level), {2 * MAX_LEVEL}) "
+                                       f"+ shiftleft(shiftright(_row, {MAX_LEVEL} - _level), {MAX_LEVEL}) "
+                                       f"+ shiftright(_column, {MAX_LEVEL} - _level)"))
+            .drop("_row", "_column", "_level"))
 
 
 def level_of(cell: str) -> Column:
@@ -63,10 +69,6 @@ def with_circle(cells: DataFrame, cell: str = "cell") -> DataFrame:
             .withColumn("radius_m", farthest_corner_m(cell, "lat", "lng")))
 
 
-def _at_levels(points: DataFrame, levels: range) -> DataFrame:
-    return points.withColumn("cell", F.explode(F.array(*[cell_of("lat", "lng", F.lit(level)) for level in levels])))
-
-
 def covering_circles(points: DataFrame, max_points: int, max_radius_m: float, levels_at_once: int = 4) -> DataFrame:
     """Cells, split until few enough points lie in the circle around each.
 
@@ -85,10 +87,10 @@ def covering_circles(points: DataFrame, max_points: int, max_radius_m: float, le
         first += 1
     found, left = [], points
     for start in range(first, MAX_LEVEL + 1, levels_at_once):
-        placed = _at_levels(left, range(start, min(start + levels_at_once, MAX_LEVEL + 1)))
+        placed = at_levels(left, range(start, min(start + levels_at_once, MAX_LEVEL + 1)))
         last = level_of("cell") == MAX_LEVEL
         cells = with_circle(placed.groupBy("cell").agg(F.sum("n").alias("own"))).where(
-            last | ((F.col("own") <= max_points) & (F.col("radius_m") <= max_radius_m)))
+            last | ((F.col("own") <= max_points) & (F.col("radius_m") <= max_radius_m))).checkpoint()
         inside = within_radius(cells, points, search_cols=("cell",), place_cols=("n",))
         whole = (inside.groupBy("cell").agg(F.sum("n").alias("n_points"))
                  .where((F.col("n_points") <= max_points) | last).checkpoint())
@@ -109,9 +111,9 @@ def radius_with(searches: DataFrame, places: DataFrame, key: str, k: int, deepes
     that holds ``k`` of them lies within the distance to its farthest corner.
     """
     levels = range(2, deepest + 1)            # in larger cells, corners need not be the farthest points
-    counts = (_at_levels(places.where(valid_coordinates("lat", "lng")).select(key, "lat", "lng"), levels)
+    counts = (at_levels(places.where(valid_coordinates("lat", "lng")).select(key, "lat", "lng"), levels)
               .groupBy(key, "cell").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= k))
-    around = _at_levels(searches.where(valid_coordinates("lat", "lng")), levels)
+    around = at_levels(searches.where(valid_coordinates("lat", "lng")), levels)
     reach = around.join(counts.select(key, "cell"), [key, "cell"]).groupBy("search_id").agg(
         F.min(farthest_corner_m("cell", "lat", "lng")).alias("_reach"))
     return (searches.join(reach, "search_id", "left")

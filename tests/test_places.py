@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import collections
+import itertools
+import math
 import random
 
 import pytest
@@ -11,6 +14,7 @@ from shelfspark.functions.geo import haversine_m_py
 from shelfspark.operators import places as ops
 from shelfspark.operators.geo_join import within_radius
 from shelfspark.operators.graph import connected_components
+from shelfspark.operators.proximity import proximity_clusters
 from shelfspark.operators.quadtree import covering_circles
 
 
@@ -145,3 +149,32 @@ def test_search_plan_equals_splitting_cell_by_cell(spark):
     assert len(found) == len(got) and got == _planned(points, 7)
     for lat, lng in points:
         assert any(haversine_m_py(c.lat, c.lng, lat, lng) <= c.radius_m + 1e-6 for c in found)
+
+
+def test_clusters_equal_brute_force(spark):
+    rng = random.Random(6)
+    points = []
+    for lat, lng, spread in [(41.9, 12.5, 900), (0.0, 179.9995, 300), (78.2, 15.6, 500), (89.9995, 10.0, 200)]:
+        for _ in range(120 if lat < 89 else 12):
+            north, east = rng.gauss(0, spread) / 111_195, rng.gauss(0, spread) / 111_195 / math.cos(math.radians(lat))
+            points.append((min(lat + north, 90.0), (lng + east + 180) % 360 - 180))
+    points += points[:5]
+    root = list(range(len(points)))
+    find = lambda i: i if root[i] == i else find(root[i])
+    for i, j in itertools.combinations(range(len(points)), 2):
+        if haversine_m_py(*points[i], *points[j]) <= 100:
+            a, b = sorted((find(i), find(j)))
+            root[b] = a
+    members = collections.Counter(map(find, root))
+    df = spark.createDataFrame([(i, *p) for i, p in enumerate(points)], "place_id long, lat double, lng double")
+    got = {r.place_id: (r.cluster_id, r.cluster_size) for r in proximity_clusters(df, 100.0).collect()}
+    assert got == {i: (find(i), members[find(i)]) for i in range(len(points))}
+
+
+def test_crowded_places_cluster_without_their_pairs(spark):
+    """100,000 places within 100 m, and as many just too far from them to be linked."""
+    north = F.when(F.col("id") < 100_000, F.rand(1) * 70).otherwise(F.rand(1) * 70 + 170.5)
+    places = spark.range(200_000).select(F.col("id").alias("place_id"), (41.9 + north / 111_195).alias("lat"),
+                                         (12.5 + F.rand(2) * 70 / 111_195).alias("lng")).checkpoint()
+    found = proximity_clusters(places, 100.0).groupBy("cluster_id", "cluster_size").count().collect()
+    assert sorted(map(tuple, found)) == [(0, 100_000, 100_000), (100_000, 100_000, 100_000)]
