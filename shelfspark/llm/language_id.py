@@ -18,6 +18,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -96,6 +97,25 @@ def train(samples: DataFrame, text: str = "text", language: str = "lang", most_p
     return LanguageModel(languages, weights.astype(np.float32), transition)
 
 
+def _languages(column: pa.Array, model: LanguageModel) -> tuple[list[str], list[float]]:
+    """Main language and its share for each text of a column."""
+    shares = []
+    for _, texts in text_slices(column, lower=True):
+        if not model.languages:
+            shares.append(np.zeros((texts.rows, 0)))
+            continue
+        numbers, bounds, word = _word_types(texts)
+        chance = crf.marginals(_scores(model.weights, numbers, bounds)[word], model.transition, texts.first)
+        sums = np.stack([row_sums(c, texts.first) for c in chance.T], axis=1)
+        shares.append(sums / np.maximum(texts.counts, 1)[:, None])
+    names, scores = [], []
+    for value, share in zip(column, np.concatenate(shares) if shares else [], strict=True):
+        known = len(share) and any(map(str.isalpha, value.as_py() or ""))
+        names.append(model.languages[int(share.argmax())] if known else UNDETERMINED)
+        scores.append(min(1.0, float(share.max())) if known else 0.0)
+    return names, scores
+
+
 def identify(documents: DataFrame, model: LanguageModel, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``lang_pred`` and ``score`` of every text, by its key."""
     kind = documents.schema[key].dataType.simpleString()
@@ -104,20 +124,7 @@ def identify(documents: DataFrame, model: LanguageModel, key: str = "doc_id", te
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = LanguageModel(**shared.value)
         for batch in batches:
-            shares = []
-            for _, texts in text_slices(batch.column(1), lower=True):
-                if not model.languages:
-                    shares.append(np.zeros((texts.rows, 0)))
-                    continue
-                numbers, bounds, word = _word_types(texts)
-                chance = crf.marginals(_scores(model.weights, numbers, bounds)[word], model.transition, texts.first)
-                sums = np.stack([row_sums(c, texts.first) for c in chance.T], axis=1)
-                shares.append(sums / np.maximum(texts.counts, 1)[:, None])
-            names, scores = [], []
-            for value, share in zip(batch.column(1), np.concatenate(shares) if shares else [], strict=True):
-                known = len(share) and any(map(str.isalpha, value.as_py() or ""))
-                names.append(model.languages[int(share.argmax())] if known else UNDETERMINED)
-                scores.append(min(1.0, float(share.max())) if known else 0.0)
+            names, scores = _languages(batch.column(1), model)
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(names, pa.string()), pa.array(scores, pa.float64())],
                                              ["key", "lang_pred", "score"])
 
@@ -125,6 +132,25 @@ def identify(documents: DataFrame, model: LanguageModel, key: str = "doc_id", te
             .mapInArrow(run, f"key {kind}, lang_pred string, score double").withColumnRenamed("key", key))
 
 
+def with_language(documents: DataFrame, model: LanguageModel, text: str = "text", language: str = "lang") -> DataFrame:
+    """The documents that have a language, with all of their columns, in one pass over the texts.
+
+    Where ``language`` is null, it becomes the text's main language.
+    """
+    shared = documents.sparkSession.sparkContext.broadcast(vars(model))
+    place, given = documents.columns.index(text), documents.columns.index(language)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model = LanguageModel(**shared.value)
+        for batch in batches:
+            found = pa.array(_languages(batch.column(place), model)[0], pa.string())
+            columns = batch.columns
+            columns[given] = pc.coalesce(columns[given], found.cast(columns[given].type))
+            yield pa.RecordBatch.from_arrays(columns, schema=batch.schema).filter(pc.not_equal(found, UNDETERMINED))
+
+    return documents.mapInArrow(run, documents.schema)
+
+
 def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
     """The main language of every document, learned from four fifths of them."""
     documents = spark.read.parquet(f"{base_dir}/documents.parquet").select("doc_id", "text", "lang")

@@ -78,11 +78,18 @@ def _goodness(texts: Texts, weights: np.ndarray, transition: np.ndarray) -> tupl
 
 
 def train(labelled: DataFrame, key: str = "doc_id", text: str = "text", label: str = "quality",
-          most_per_label: int = SAMPLE_PER_LABEL) -> dict:
-    """Fit the field and the logistic curve on a bounded sample of labelled documents."""
-    sample = crf.labelled_sample(labelled.where(F.col(label).isin(0, 1)), key, label, most_per_label)
+          most_per_label: int = SAMPLE_PER_LABEL, labels: DataFrame | None = None) -> dict:
+    """Fit the field and the logistic curve on a bounded sample of labelled documents.
+
+    Labels may come as a table of their own, ``labels``. The sample is then drawn from
+    it, and only the texts of the sample are looked up.
+    """
+    known = (labelled if labels is None else labels).where(F.col(label).isin(0, 1))
+    sample = crf.labelled_sample(known, key, label, most_per_label)
+    if labels is not None:
+        sample = labelled.select(key, text).join(F.broadcast(sample.select(key, label)), key)
     rows = sorted((value or "", int(good)) for value, good in sample.select(text, label).collect())
-    counts = dict(labelled.where(F.col(label).isin(0, 1)).groupBy(label).count().collect())
+    counts = dict(known.groupBy(label).count().collect())
     prior = counts.get(1, 0) / sum(counts.values()) if counts else 0.5
     width = 3 * LINE_FEATURES + 1
     model = {"weights": np.zeros((width, 2)), "transition": np.zeros((2, 2)), "slope": 0.0, "offset": 0.0, "prior": prior}
@@ -127,6 +134,6 @@ def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
     """Quality of every document, learned from the labels of four fifths of them."""
     documents = spark.read.parquet(f"{base_dir}/documents.parquet").select("doc_id", "text")
     labels = spark.read.parquet(f"{base_dir}/labels.parquet").where(~crf.held_out("doc_id")).select("doc_id", "quality")
-    model = train(documents.join(labels, "doc_id"))
+    model = train(documents, labels=labels)
     return score(documents, model).select("doc_id", crf.held_out("doc_id").alias("held_out"), "score",
                                           (F.col("score") >= GOOD_FROM).cast("int").alias("predicted"))

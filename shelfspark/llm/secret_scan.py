@@ -4,8 +4,9 @@ Known shapes (assignments to a name like ``password``, access keys, long hex
 strings) are found by patterns. Other strings are judged by two Markov models of
 characters, one of random strings and one of ordinary identifiers: a string
 counts as secret if the first explains it much better than the second. The
-models are learned from labelled samples; what they need is one weight for each
-pair of the characters that such strings are made of.
+models are learned from labelled samples: random strings are drawn from digests,
+and identifiers are made as people make them, by joining words of the texts. What
+the models need is one weight for each pair of the characters of such strings.
 
 Spans are character offsets, end exclusive. Null and empty texts hold no spans;
 repeated rows are scanned alike. Strings found by a pattern keep the pattern's
@@ -29,7 +30,8 @@ KINDS = ("assign", "access", "hex", "random")
 
 CHARACTERS = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
 SAMPLE_DOCUMENTS = 5000      # bounds what the models are fitted on
-THRESHOLD = 12.0             # log-likelihood ratio, in nats
+THRESHOLD = 1.5              # mean log-likelihood ratio of a string's pairs, in nats
+MOST_OF_A_PAIR = 4.0         # so that one pair which ordinary samples lack proves nothing
 
 SPAN = "struct<start:int,rank:int,end:int>"
 
@@ -82,26 +84,33 @@ def fit_markov_weights(samples: DataFrame, prior: float = 5.0) -> list[float]:
         after = [sum(seen[c * size:(c + 1) * size]) for c in range(size)]
         return [math.log((n + prior * common[i % size]) / (after[i // size] + prior)) for i, n in enumerate(seen)]
 
-    return [a - b for a, b in zip(log_shares(counts[True]), log_shares(counts[False]), strict=True)]
+    return [min(a - b, MOST_OF_A_PAIR) for a, b in zip(log_shares(counts[True]), log_shares(counts[False]), strict=True)]
+
+
+def _identifiers(words: Column) -> Column:
+    """Some words in a row as identifiers: joined by each usual character, and by capitals alone."""
+    joined = [F.regexp_replace(words, " ", joint) for joint in ("_", "-", "/")]
+    return F.array(*joined, F.upper(joined[0]), F.regexp_replace(F.initcap(words), " ", ""))
 
 
 def labelled_strings(documents: DataFrame, key: str = "doc_id", text: str = "text",
                      most: int = SAMPLE_DOCUMENTS) -> DataFrame:
     """Samples for the models from about ``most`` documents, chosen by a hash of their key.
 
-    Access keys, hex strings and assigned values with a digit are labelled
-    secret; other words made of letters and joining characters are not.
+    Digests of the keys, written with letters and digits as keys are, are labelled
+    secret; up to four neighbouring words or numbers, joined to identifiers, are not.
+    Words in which a pattern finds a credential are left out.
     """
     share = min(1.0, most / max(documents.count(), 1))
     chosen = documents.where((F.pmod(F.xxhash64(key), F.lit(1_000_000)) < math.ceil(share * 1_000_000)))
     content = F.coalesce(F.col(text), F.lit(""))
-    known = [F.regexp_extract_all(content, F.lit(ASSIGNMENT), F.lit(2)),
-             F.regexp_extract_all(content, F.lit(ACCESS_KEY), F.lit(0)),
-             F.regexp_extract_all(content, F.lit(HEX), F.lit(0))]
-    secret = F.filter(F.flatten(F.array(*known)), lambda s: (F.length(s) >= 16) & s.rlike("[0-9]"))
-    plain = F.regexp_extract_all(content, F.lit(r"(?<![A-Za-z0-9+/_=-])[A-Za-z+/_=-]{6,}(?![A-Za-z0-9+/_=-])"), F.lit(0))
-    return (chosen.select(F.explode(secret).alias("string"), F.lit(True).alias("secret"))
-            .unionByName(chosen.select(F.explode(plain).alias("string"), F.lit(False).alias("secret"))))
+    for pattern in (ASSIGNMENT, ACCESS_KEY, HEX):
+        content = F.regexp_replace(content, pattern, "\n")
+    digest = lambda i: F.base64(F.unhex(F.sha2(F.concat_ws(":", F.lit(i), F.col(key).cast("string")), 256)))
+    words = F.explode(F.regexp_extract_all(content, F.lit(r"[A-Za-z0-9]+(?: [A-Za-z0-9]+){1,3}"), F.lit(0)))
+    return (chosen.select(F.explode(F.array(*map(digest, range(8)))).alias("string"), F.lit(True).alias("secret"))
+            .unionByName(chosen.select(words.alias("words"))
+                         .select(F.explode(_identifiers(F.col("words"))).alias("string"), F.lit(False).alias("secret"))))
 
 
 def secret_spans(text: Column, weights: list[float], threshold: float = THRESHOLD) -> tuple[Column, Column]:
@@ -113,20 +122,30 @@ def secret_spans(text: Column, weights: list[float], threshold: float = THRESHOL
         _matches(text, ACCESS_KEY, 1, always), _matches(text, HEX, 2, always))
     table = F.split(F.lit(",".join(f"{w:.2f}" for w in weights)), ",").cast("array<double>")
     ratio = lambda m: F.aggregate(_pairs(m), F.lit(0.0), lambda total, pair: total + F.get(table, pair))
-    random = _matches(text, STRING, 3, lambda m: m.rlike("[A-Za-z]") & (ratio(m) > threshold))
+    random = _matches(text, STRING, 3, lambda m: m.rlike("[A-Za-z]") & (ratio(m) > threshold * (F.length(m) - 1)))
     return known, random
 
 
-def scan(documents: DataFrame, weights: list[float], text: str = "text", threshold: float = THRESHOLD) -> DataFrame:
-    """The input with a column ``secrets`` of all spans, by start and then kind."""
+def all_spans(text: str, weights: list[float], threshold: float = THRESHOLD) -> Column:
+    """All spans of a text, by start and then kind."""
     known, random = secret_spans(F.col(text), weights, threshold)
-    apart = lambda span: ~F.exists("_known", lambda k: (k["start"] < span["end"]) & (span["start"] < k["end"]))
-    return (documents.withColumns({"_known": known, "_random": random})
-            .withColumn("secrets", F.array_sort(F.concat("_known", F.filter("_random", apart))))
-            .drop("_known", "_random"))
+    apart = lambda known: lambda span: ~F.exists(known, lambda k: (k["start"] < span["end"]) & (span["start"] < k["end"]))
+    both = F.transform(F.array(F.struct(known.alias("known"), random.alias("random"))), lambda found: F.array_sort(
+        F.concat(found["known"], F.filter(found["random"], apart(found["known"])))))
+    return both[0]
+
+
+def scan(documents: DataFrame, weights: list[float], text: str = "text", threshold: float = THRESHOLD) -> DataFrame:
+    """The input with a column ``secrets`` of all spans, in place of any of that name."""
+    return documents.withColumn("secrets", all_spans(text, weights, threshold))
+
+
+def clean_text(text: str, weights: list[float]) -> Column:
+    """The text with its secrets replaced by a mark."""
+    return F.transform(F.array(all_spans(text, weights)), lambda spans: redacted(text, spans))[0]
 
 
-def redacted(text: str = "text", spans: str = "secrets", mark: str = "[secret]") -> Column:
+def redacted(text: str = "text", spans: str | Column = "secrets", mark: str = "[secret]") -> Column:
     """The text with each secret, or run of overlapping ones, replaced by a mark."""
     def add(done: Column, span: Column) -> Column:
         gap = F.substring(F.col(text), done["at"] + 1, span["start"] - done["at"])
