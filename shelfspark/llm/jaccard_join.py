@@ -25,7 +25,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfspark.config import ensure_checkpoint_dir, new_run_dir
@@ -65,6 +65,17 @@ def shingle_sets(texts: Texts, size: int) -> tuple[np.ndarray, np.ndarray]:
     return hashes, np.searchsorted(rows, np.arange(texts.rows + 1))
 
 
+def pack_points(points: np.ndarray) -> pa.Array:
+    """Counts of each row as bytes, or as 32-bit numbers where one exceeds a byte."""
+    return pa.array([row.astype("u1" if top < 256 else "<u4").tobytes()
+                     for row, top in zip(points, points.max(axis=1, initial=0), strict=True)], pa.binary())
+
+
+def unpack_points(packed: pa.Array) -> np.ndarray:
+    rows = [np.frombuffer(row, dtype="u1" if len(row) == GROUPS else "<u4") for row in packed.to_pylist()]
+    return np.array(rows, dtype=np.int64).reshape(-1, GROUPS)
+
+
 def _count_slots(size: int):
     """Slots whose n-grams are far more common in a task's texts than others."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -86,7 +97,7 @@ def _signatures(size: int, percent: int, common: np.ndarray):
                 n = np.diff(bounds)
                 row = np.repeat(np.arange(texts.rows), n)
                 point = np.bincount(row * GROUPS + (hashes % np.uint64(GROUPS)).astype(np.int64), minlength=texts.rows * GROUPS)
-                points = point.astype("<u4").tobytes()
+                point = point.reshape(-1, GROUPS)
                 # Common n-grams last, then by hash; without the first few, no overlap could be large enough.
                 slots = (hashes >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
                 order = by_small_number(row, np.argsort(common[slots], kind="stable"))
@@ -96,7 +107,7 @@ def _signatures(size: int, percent: int, common: np.ndarray):
                         for h in (hashes, mix(hashes + np.uint64(1)))]
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(first, texts.rows), pa.array(n), *(pa.array(s.view(np.int64)) for s in sums),
-                     pa.array([points[i * 4 * GROUPS:(i + 1) * 4 * GROUPS] for i in range(texts.rows)], pa.binary()),
+                     pack_points(point),
                      pa.ListArray.from_arrays(np.append(0, np.cumsum(needed)).astype(np.int32), pa.array(keys))],
                     ["id", "n", "set_a", "set_b", "point", "keys"])
     return run
@@ -139,8 +150,7 @@ def _possible(percent: int):
     """Keep the pairs whose counts allow a link."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            a, b = (np.frombuffer(b"".join(batch.column(i).to_pylist()), dtype="<u4").reshape(-1, GROUPS).astype(np.int64)
-                    for i in (2, 3))
+            a, b = (unpack_points(batch.column(i)) for i in (2, 3))
             fits = pa.array((100 + percent) * np.minimum(a, b).sum(axis=1) >= percent * (a + b).sum(axis=1))
             yield pa.RecordBatch.from_arrays([batch.column(i).filter(fits) for i in (0, 1)], ["a", "b"])
     return run
@@ -164,7 +174,7 @@ def _search(percent: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in groups(batches):
             ids, classes, sizes = (rows.column(i).to_numpy() for i in (1, 2, 3))
-            points = np.frombuffer(b"".join(rows.column(4).to_pylist()), dtype="<u4").reshape(len(ids), GROUPS).astype(np.int64)
+            points = unpack_points(rows.column(4))
             for pairs in overlapping_points(points, sizes, classes, percent):
                 yield pa.RecordBatch.from_arrays([pa.array(ids[pairs].min(axis=1)), pa.array(ids[pairs].max(axis=1))], ["a", "b"])
     return run
@@ -247,10 +257,11 @@ def near_copies(documents: DataFrame, key: str = "doc_id", text: str = "text", s
     single = signed.join(classes.select(F.col("least").alias("id"), "n", "set_a", "set_b"), ["id", "n", "set_a", "set_b"], "left_semi")
 
     keyed = single.select("id", "n", F.explode("keys").alias("gram"))
-    least = keyed.groupBy("gram").agg(F.min(F.struct("id", "n")).alias("least"), F.count(F.lit(1)).alias("held")).where("held > 1")
     # Most n-grams have one holder; the rows of the others are kept, and all further steps read only them.
+    by_id = Window.partitionBy("gram").orderBy("id")
+    held = keyed.select("gram", "id", "n", F.first(F.struct("id", "n")).over(by_id).alias("least"), F.lead("id").over(by_id).alias("next"))
     folder = new_run_dir(spark, "jaccard_groups")
-    keyed.join(least.select("gram", "least"), "gram").write.parquet(folder)
+    held.where("next IS NOT NULL OR id != least.id").drop("next").write.parquet(folder)
     grouped = spark.read.parquet(folder)
     stars = (grouped.where((F.col("id") != F.col("least.id")) & (100 * F.least("n", "least.n") >= percent * F.greatest("n", "least.n")))
              .select(F.col("least.id").alias("a"), F.col("id").alias("b")).distinct())
