@@ -91,8 +91,9 @@ def usable_ratings(ratings: DataFrame, books: DataFrame) -> tuple[DataFrame, Dat
     rejected rows with their reason)."""
     checked = with_rejection_reason(ratings, books)
     rejected = checked.where(F.col("reason").isNotNull())
-    kept = (checked.where(F.col("reason").isNull()).drop("reason")
-            .dropDuplicates(["user_id", "book_id", "rating", "rated_at"])
+    # Repeats go first: after the join, all votes on one book would be compared in one task.
+    distinct = ratings.dropDuplicates(["user_id", "book_id", "rating", "rated_at"])
+    kept = (with_rejection_reason(distinct, books).where(F.col("reason").isNull()).drop("reason")
             .withColumn("rated_month", utc_month("rated_at")))
     return kept, rejected
 

@@ -252,6 +252,15 @@ def test_search_and_profile_documents_keep_nulls(spark, tmp_out, sf001):
     assert any(d["mean_rating"] is None for d in lines) or all(d["n_valid"] > 0 for d in lines)
 
 
+def test_ingest_compares_repeats_apart_from_the_catalogue_join(spark):
+    row = (1, 1, 5, None)
+    ratings = spark.createDataFrame([row, row, (2, 1, 4, None), (2, 9, 4, None)], RATINGS)
+    kept, _ = rating_ops.usable_ratings(ratings, spark.createDataFrame([(1,)], "book_id long"))
+    assert sorted(r.user_id for r in kept.collect()) == [1, 2]
+    plan = kept._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Join") < plan.index("Aggregate [user_id")             # the join comes last, so a much voted book can be split
+
+
 def test_ingest_rerun_leaves_same_tables(spark, tmp_out, odd_dir):
     from shelfspark.plans import rating_stats
     from tests.oracle import normalise
