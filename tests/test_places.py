@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import collections
+import datetime
 import itertools
 import math
 import random
@@ -16,6 +17,8 @@ from shelfspark.operators.geo_join import within_radius
 from shelfspark.operators.graph import connected_components
 from shelfspark.operators.proximity import proximity_clusters
 from shelfspark.operators.quadtree import covering_circles
+from shelfspark.plans.places import nearby_places_search
+from shelfspark.sources.schemas import TABLES
 
 
 def _brute(searches, points):
@@ -66,6 +69,20 @@ def test_same_radius_shortcut(spark):
     assert got == _brute([(a, b, c, 100.0) for a, b, c in points], points)
 
 
+def test_found_places_are_not_shuffled(spark, tmp_out):
+    at = datetime.datetime(2024, 5, 1)
+    # Place 1 has three current rows; the nearest is of another type.
+    places = [(1, "b", 41.9, 12.501, ["cafe"], at), (1, "a", 41.9, 12.499, ["cafe"], at), (1, "c", 41.9, 12.5, ["bar"], at),
+              (1, "c", 41.9, 12.5, ["cafe"], at - datetime.timedelta(1)), (2, "d", 41.9, 12.5, ["cafe"], at), (2, "d", 41.9, 12.5, ["cafe"], at)]
+    spark.createDataFrame(places, TABLES["places"]).write.parquet(f"{tmp_out}/places.parquet")
+    spark.createDataFrame([(7, 41.9, 12.5001, 500.0, "cafe", at)], "search_id long, lat double, lng double, radius_m double, place_type string, "
+                          "requested_at timestamp").select(*TABLES["place_searches"].names).write.parquet(f"{tmp_out}/place_searches.parquet")
+    found = nearby_places_search(spark, tmp_out)
+    assert {(r.search_id, r.place_id, r.name, round(r.distance_m)) for r in found.collect()} == {(7, 1, "b", 74), (7, 2, "d", 8)}
+    top = found._jdf.queryExecution().optimizedPlan().toString()
+    assert top.index("Join") < (top + "Aggregate").index("Aggregate")          # nothing is grouped after the search
+
+
 def test_paged_results(spark):
     # Made-up stored response bodies.
     rows = [(1, 1, '{"results":[{"place_id":1}],"next_page_token":"t2"}'),
