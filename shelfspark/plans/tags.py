@@ -227,10 +227,16 @@ def merged_book_tags(spark: SparkSession, base_dir: str, output: str | None = No
 def user_tag_affinity(spark: SparkSession, base_dir: str, n: int = 10) -> DataFrame:
     """Per user and tag: books the user currently votes on that carry the tag
     among their top ``n``, and the mean current vote on them."""
-    current = latest_vote_per_pair(read_table(spark, base_dir, "ratings"))
+    current = latest_vote_per_pair(read_table(spark, base_dir, "ratings")).select("user_id", "book_id", "rating")
     books = read_table(spark, base_dir, "books").select("book_id", "goodreads_book_id")
-    top = ops.top_tag_ids(_book_tags(spark, base_dir), n)
-    return (current.join(books, "book_id").join(top, "goodreads_book_id")
+    top = (ops.top_tag_ids(_book_tags(spark, base_dir), n).groupBy("goodreads_book_id")
+           .agg(F.collect_list("tag_id").alias("tag_ids")))
+    # Votes move to their users before they are multiplied by their tags. A fixed number of
+    # partitions, as their size at that point says little about the work in them.
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return (current.join(books.join(top, "goodreads_book_id").select("book_id", "tag_ids"), "book_id")
+            .repartition(partitions, "user_id")
+            .select("user_id", "book_id", "rating", F.explode("tag_ids").alias("tag_id"))
             .groupBy("user_id", "tag_id")
             .agg(F.count_distinct("book_id").alias("n_books"), F.avg("rating").alias("mean_rating")))
 
