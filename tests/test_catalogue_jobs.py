@@ -6,6 +6,7 @@ import collections
 import glob
 import json
 import os
+import re
 
 import pytest
 
@@ -14,7 +15,7 @@ from shelfspark.functions.text import fold_tag_name_py
 from shelfspark.plans.catalog import book_lines_check, isbn_repair
 from shelfspark.plans.learning import rating_prediction_backtest
 from shelfspark.plans.places import collected_places
-from shelfspark.plans.tags import merged_book_tags
+from shelfspark.plans.tags import merged_book_tags, user_tag_affinity
 from shelfspark.sources.schemas import BOOKS
 from shelfspark.sources.tables import read_table
 
@@ -80,3 +81,8 @@ def test_backtest_beats_the_plain_average(spark, sf001, tmp_out):
     rating_prediction_backtest(spark, sf001, report=os.path.join(tmp_out, "errors"))
     [errors] = spark.read.json(os.path.join(tmp_out, "errors")).collect()
     assert errors.n_votes > 0 and errors.rmse_predicted < errors.rmse_book_mean
+
+
+def test_votes_are_shuffled_before_they_are_multiplied_by_tags(spark, sf0001):
+    plan = user_tag_affinity(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    assert not re.search(r"hashpartitioning\([^)]*tag_id", plan)
