@@ -209,8 +209,11 @@ def merged_book_tags(spark: SparkSession, base_dir: str, output: str | None = No
     reason = (F.when(F.col("known").isNull(), F.lit("unknown_book"))
               .when(F.col("folded_name").isNull(), F.lit("unknown_tag"))
               .when(F.coalesce(F.col("count") < 1, F.lit(True)), F.lit("bad_count")))
-    checked = (_book_tags(spark, base_dir).join(known, "goodreads_book_id", "left").join(folded, "tag_id", "left")
-               .withColumn("reason", reason))
+    # Dealt out by book once, which serves the check and both counts. A fixed number of partitions,
+    # as tag counts take far more room in memory than their size in a shuffle suggests.
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    checked = (_book_tags(spark, base_dir).join(folded, "tag_id", "left").repartition(partitions, "goodreads_book_id")
+               .join(known.hint("shuffle_hash"), "goodreads_book_id", "left").withColumn("reason", reason))
     merged = (checked.where(F.col("reason").isNull())
               .groupBy("goodreads_book_id", "folded_name", "tag_id").agg(F.max("count").alias("count"))
               .groupBy("goodreads_book_id", "folded_name")

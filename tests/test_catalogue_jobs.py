@@ -83,6 +83,14 @@ def test_backtest_beats_the_plain_average(spark, sf001, tmp_out):
     assert errors.n_votes > 0 and errors.rmse_predicted < errors.rmse_book_mean
 
 
+def _plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
 def test_votes_are_shuffled_before_they_are_multiplied_by_tags(spark, sf0001):
-    plan = user_tag_affinity(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    plan = _plan(user_tag_affinity(spark, sf0001))
     assert not re.search(r"hashpartitioning\([^)]*tag_id", plan)
+
+
+def test_tag_counts_are_dealt_out_by_book_once(spark, sf0001):
+    assert not re.search(r"hashpartitioning\(goodreads_book_id#\d+L?, folded_name", _plan(merged_book_tags(spark, sf0001)))
