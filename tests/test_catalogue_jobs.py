@@ -12,7 +12,7 @@ import pytest
 
 from shelfspark.functions.isbn import isbn13_exact, repaired_isbn10
 from shelfspark.functions.text import fold_tag_name_py
-from shelfspark.plans.catalog import book_lines_check, isbn_repair
+from shelfspark.plans.catalog import book_lines_check, isbn_repair, orphan_ids
 from shelfspark.plans.learning import rating_prediction_backtest
 from shelfspark.plans.places import collected_places
 from shelfspark.plans.tags import merged_book_tags, user_tag_affinity
@@ -94,3 +94,7 @@ def test_votes_are_shuffled_before_they_are_multiplied_by_tags(spark, sf0001):
 
 def test_tag_counts_are_dealt_out_by_book_once(spark, sf0001):
     assert not re.search(r"hashpartitioning\(goodreads_book_id#\d+L?, folded_name", _plan(merged_book_tags(spark, sf0001)))
+
+
+def test_missing_ids_are_found_without_a_join(spark, sf0001):
+    assert "Join" not in _plan(orphan_ids(spark, sf0001))
