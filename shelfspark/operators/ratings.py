@@ -73,6 +73,21 @@ def rating_stats_by(ratings: DataFrame, key: str) -> DataFrame:
         *[F.count(F.when(valid & (F.col("rating") == v), 1)).alias(f"n_{v}") for v in range(1, 6)]))
 
 
+def votes_by_label(ratings: DataFrame, labels: DataFrame, label: str) -> DataFrame:
+    """``(user_id, book_id, label, rating)``: valid votes, once for each of their book's ``labels(book_id, label)``.
+
+    Rows are dealt out by user, so counts per user and label need no further shuffle. Votes
+    travel with a list of labels and become a row per label only there. Books are the side
+    held in memory, as the votes on a much-read book may be too many to sort. A fixed number of
+    partitions, as votes take far more room in memory than their size in a shuffle suggests.
+    """
+    listed = labels.groupBy("book_id").agg(F.collect_list(label).alias("_labels"))
+    partitions = int(ratings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (valid_votes(ratings).select("user_id", "book_id", "rating").join(listed.hint("shuffle_hash"), "book_id")
+            .repartition(partitions, "user_id")
+            .select("user_id", "book_id", F.explode("_labels").alias(label), "rating"))
+
+
 def with_rejection_reason(ratings: DataFrame, books: DataFrame) -> DataFrame:
     """Ratings rows with ``reason``: the first failing check, null if usable.
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfspark.functions.ratings import is_valid_vote, utc_month
 from shelfspark.operators.ratings import (latest_vote_per_pair, ranked_by, rating_stats_by,
-                                          usable_ratings, with_rejection_reason)
+                                          usable_ratings, votes_by_label, with_rejection_reason)
 from shelfspark.sources.tables import read_table
 
 
@@ -274,13 +274,10 @@ def author_rating_stats(spark: SparkSession, base_dir: str) -> DataFrame:
                     .select("book_id", F.trim("author").alias("author"))
                     .where(F.col("author") != "").distinct())
     n_books = book_authors.groupBy("author").agg(F.count(F.lit(1)).alias("n_books"))
-    # Votes are reduced to (book, user) before the join, so repeats and the hot
-    # book's many rows are combined map-side.
-    votes = (_ratings(spark, base_dir, "user_id", "book_id", "rating").where(is_valid_vote())
-             .groupBy("book_id", "user_id")
-             .agg(F.count(F.lit(1)).alias("n"), F.sum("rating").alias("s")))
-    per_author = (votes.join(book_authors, "book_id").groupBy("author")
-                  .agg(F.sum("n").alias("n_ratings"), F.count_distinct("user_id").alias("n_raters"),
+    # Per author and user first, so that no task meets all voters of a much-read author.
+    per_author = (votes_by_label(_ratings(spark, base_dir), book_authors, "author").groupBy("author", "user_id")
+                  .agg(F.count(F.lit(1)).alias("n"), F.sum("rating").alias("s")).groupBy("author")
+                  .agg(F.sum("n").alias("n_ratings"), F.count("user_id").alias("n_raters"),
                        (F.sum("s") / F.sum("n")).alias("mean_rating")))
     return (n_books.join(per_author, "author", "left")
             .select("author", "n_books", F.coalesce("n_ratings", F.lit(0)).alias("n_ratings"),
