@@ -14,7 +14,7 @@ from shelfspark.functions.genres import (FOUND, GENRE_STEPS, NOT_FOUND, PY_SPACE
                                          THROTTLED)
 from shelfspark.functions.ratings import is_valid_vote
 from shelfspark.operators import pages as ops
-from shelfspark.operators.ratings import rating_stats_by
+from shelfspark.operators.ratings import rating_stats_by, votes_by_label
 from shelfspark.operators.tags import top_tags_per_book as top_named_tags
 from shelfspark.sources.sinks import write_documents, write_enriched_lines
 from shelfspark.sources.lines import number_lines, scan_keyed_lines
@@ -369,11 +369,10 @@ GROUP BY s.genre
 
 def user_genre_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per user and genre segment: valid votes, books and mean vote."""
-    per_pair = (read_table(spark, base_dir, "ratings").where(is_valid_vote())
-                .groupBy("user_id", "book_id")
-                .agg(F.count(F.lit(1)).alias("n"), F.sum("rating").alias("s")))
-    return (per_pair.join(_segments(spark, base_dir), "book_id").groupBy("user_id", "genre")
-            .agg(F.sum("n").alias("n_ratings"), F.count_distinct("book_id").alias("n_books"),
+    return (votes_by_label(read_table(spark, base_dir, "ratings"), _segments(spark, base_dir), "genre")
+            .groupBy("user_id", "genre", "book_id").agg(F.count(F.lit(1)).alias("n"), F.sum("rating").alias("s"))
+            .groupBy("user_id", "genre")
+            .agg(F.sum("n").alias("n_ratings"), F.count(F.lit(1)).alias("n_books"),
                  (F.sum("s") / F.sum("n")).alias("mean_rating")))
 
 

@@ -14,6 +14,7 @@ from shelfspark.functions.isbn import isbn13_exact, repaired_isbn10
 from shelfspark.functions.text import fold_tag_name_py
 from shelfspark.plans.catalog import book_lines_check, isbn_repair, orphan_ids
 from shelfspark.plans.learning import rating_prediction_backtest
+from shelfspark.plans.pages import user_genre_profile
 from shelfspark.plans.places import collected_places
 from shelfspark.plans.rating_stats import author_rating_stats
 from shelfspark.plans.tags import merged_book_tags, user_tag_affinity
@@ -93,7 +94,7 @@ def test_votes_are_shuffled_before_they_are_multiplied_by_tags(spark, sf0001):
     assert not re.search(r"hashpartitioning\([^)]*tag_id", plan)
 
 
-@pytest.mark.parametrize("job", [author_rating_stats])
+@pytest.mark.parametrize("job", [author_rating_stats, user_genre_profile])
 def test_votes_are_counted_where_their_user_is(spark, sf0001, job):
     plan = _plan(job(spark, sf0001))
     assert re.search(r"hashpartitioning\(user_id#\d+L?, \d+\)", plan) and not re.search("SortMergeJoin .book_id", plan)
