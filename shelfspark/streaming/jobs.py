@@ -8,16 +8,10 @@ folder under the session's checkpoint root and return the final table.
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from shelfspark.config import new_run_dir
 from shelfspark.functions.genres import FOUND, NO_GENRE, THROTTLED
@@ -30,10 +24,6 @@ from shelfspark.functions.ratings import utc_month
 from shelfspark.sources.tables import read_table, stream_table
 from shelfspark.streaming.upsert import read_current, run_upsert_stream
 
-# Ship this module's code with its functions so Python workers need not have
-# the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 BOOK_COUNTS_SCHEMA = T.StructType([
     T.StructField("book_id", T.LongType()), T.StructField("n_rows", T.LongType()),
     T.StructField("n_valid", T.LongType()), T.StructField("sum_rating", T.LongType())])
@@ -99,35 +89,22 @@ USER_DOCS_SCHEMA = T.StructType([
         T.StructField("id_goodreadBook", T.LongType()), T.StructField("vote", T.LongType())])))])
 
 
-_USER_VOTES = "books array<long>, votes array<long>, times array<long>"
 _NO_TIME = -(1 << 63)       # before every stored time
 
 
-def _current_votes(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Merge a batch's votes of one user into the user's state and return the new document."""
-    current = {book: (time, vote) for book, vote, time in zip(*state.get, strict=True)} if state.exists else {}
-    for batch in batches:
-        for book, vote, time in zip(batch["book_id"].tolist(), batch["rating"].tolist(), batch["time"].tolist(), strict=True):
-            if book not in current or (time, vote) > current[book]:
-                current[book] = time, vote
-    books = sorted(current)
-    state.update((books, [current[b][1] for b in books], [current[b][0] for b in books]))
-    yield pd.DataFrame({"id_utente": [key[0]],
-                        "ratings": [[{"id_goodreadBook": b, "vote": current[b][1]} for b in books]]})
-
-
 def start_user_documents(ratings: DataFrame, target: str, checkpoint: str, **kw) -> StreamingQuery:
     """Per-user documents holding each book's current vote.
 
-    The state store keeps one list of current votes per user (latest ``rated_at``,
-    then highest rating), so an older vote arriving late never replaces a newer one.
-    A batch reads and writes only the state and the documents of the users it
-    touches, however much came before it.
+    The state store keeps each user's different votes, so an older vote arriving late never
+    replaces a newer one (latest ``rated_at``, then highest rating). A batch reads and writes
+    only the state and the documents of the users it touches, however much came before it.
     """
-    votes = ratings.where(is_valid_vote()).select(
-        "user_id", "book_id", "rating", F.coalesce(F.unix_micros("rated_at"), F.lit(_NO_TIME)).alias("time"))
-    documents = votes.groupBy("user_id").applyInPandasWithState(
-        _current_votes, USER_DOCS_SCHEMA, _USER_VOTES, "update", GroupStateTimeout.NoTimeout)
+    time = F.coalesce(F.unix_micros("rated_at"), F.lit(_NO_TIME)).alias("time")
+    votes = (ratings.where(is_valid_vote()).groupBy("user_id")
+             .agg(F.sort_array(F.collect_set(F.struct("book_id", time, "rating"))).alias("votes")))
+    last_of_book = F.filter("votes", lambda vote, i: ~vote["book_id"].eqNullSafe(F.get("votes", i + 1)["book_id"]))
+    documents = votes.select(F.col("user_id").alias("id_utente"), F.transform(last_of_book, lambda vote: F.struct(
+        vote["book_id"].alias("id_goodreadBook"), vote["rating"].alias("vote"))).alias("ratings"))
     return run_upsert_stream(documents, target, checkpoint, **kw)
 
 

@@ -17,7 +17,7 @@ from shelfspark.plans import pages as page_plans
 from shelfspark.plans import places as place_plans
 from shelfspark.plans import rating_stats
 from shelfspark.sources.schemas import TABLES
-from shelfspark.sources.tables import read_table
+from shelfspark.sources.tables import read_table, stream_table
 from shelfspark.streaming import jobs
 from tests.oracle import normalise
 
@@ -93,6 +93,14 @@ def test_user_documents(spark, folder, tmp_out):
     _same(jobs.read_user_documents(spark, target), want)
 
 
+def test_user_documents_need_no_python(spark, sf0001, tmp_out, capsys):
+    query = jobs.start_user_documents(stream_table(spark, sf0001, "ratings"), f"{tmp_out}/t", f"{tmp_out}/c")
+    query.awaitTermination()
+    query.explain()
+    plan = capsys.readouterr().out
+    assert "StateStoreSave" in plan and "Pandas" not in plan
+
+
 def test_ratings_ingest(spark, folder, tmp_out):
     kept, quarantine, ckpt = f"{tmp_out}/k", f"{tmp_out}/q", f"{tmp_out}/c"
     books = read_table(spark, folder, "books").select("book_id")
