@@ -39,9 +39,10 @@ def marginals(emission: np.ndarray, transition: np.ndarray, bounds: np.ndarray)
     """Probability of each label for each item, given its whole sequence."""
     if not len(emission):
         return emission
-    forward, backward, _ = _passes(emission, transition, bounds)
-    both = forward * backward
-    return both / both.sum(axis=1, keepdims=True)
+    both, backward, _ = _passes(emission, transition, bounds)
+    both *= backward
+    both /= both.sum(axis=1, keepdims=True)
+    return both
 
 
 def fit(labels: np.ndarray, bounds: np.ndarray, shape: tuple[int, int], emit: Callable[[np.ndarray], np.ndarray],

@@ -92,13 +92,13 @@ def find_passages(documents: DataFrame, benchmark: DataFrame, key: str = "doc_id
     character offsets in the original text, end exclusive.
     """
     context = documents.sparkSession.sparkContext
-    blocks = [(uuid.uuid4().hex, context.broadcast(b))
-              for b in _blocks(benchmark, item, item_text, window, block_bytes)]
+    blocks = [context.broadcast(b) for b in _blocks(benchmark, item, item_text, window, block_bytes)]
+    run_id = uuid.uuid4().hex
     kind = documents.schema[key].dataType.simpleString()
     schema = HIT_FIELDS.format(kind=kind)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        automata = [once_per_process(f"automaton-{name}", lambda b=b: _automaton(b.value)) for name, b in blocks]
+        automata = once_per_process("automata", lambda: [_automaton(b.value) for b in blocks], run_id)
         for batch in batches:
             n_words, n_hit, items, spans = [], [], [], []
             for value in batch.column(1):

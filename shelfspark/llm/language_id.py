@@ -28,6 +28,7 @@ from shelfspark.llm.text import Texts, ranges, row_sums, text_slices
 FEATURE_BITS = 15
 SAMPLE_PER_LANGUAGE = 80     # texts of each language that the model is fitted on
 UNDETERMINED = "und"
+ROWS_AT_ONCE = 1000          # of the documents that are passed on
 
 
 @dataclass
@@ -44,7 +45,7 @@ def _features(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, hashes: np
     begin = np.cumsum(lengths) - lengths
     padded[ranges(begin + 1, ends - starts)] = data[ranges(starts, ends - starts)]
     left = np.repeat(lengths, lengths) - (np.arange(lengths.sum()) - np.repeat(begin, lengths))   # bytes to the word's end
-    found = np.empty((len(left), 3), dtype=np.int64)
+    found = np.empty((len(left), 3), dtype=np.uint16)                     # holds FEATURE_BITS
     kept = np.empty((len(left), 3), dtype=bool)
     code = padded[:-4]
     for i, size in enumerate((2, 3, 4)):                 # with the spaces, these cover prefixes and suffixes too
@@ -52,7 +53,7 @@ def _features(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, hashes: np
         found[:, i] = (code * np.uint64(0x9E3779B97F4A7C15) ^ np.uint64(size)) >> np.uint64(64 - FEATURE_BITS)
         kept[:, i] = left >= size
     counts = row_sums(kept.sum(axis=1), np.append(begin, len(left)))
-    lexicon = (hashes >> np.uint64(64 - FEATURE_BITS)).astype(np.int64)
+    lexicon = (hashes >> np.uint64(64 - FEATURE_BITS)).astype(np.uint16)
     numbers = np.insert(found[kept], np.cumsum(counts) - counts, lexicon)
     return numbers, np.append(0, np.cumsum(counts + 1))
 
@@ -97,17 +98,24 @@ def train(samples: DataFrame, text: str = "text", language: str = "lang", most_p
     return LanguageModel(languages, weights.astype(np.float32), transition)
 
 
+def _shares(texts: Texts, model: LanguageModel) -> np.ndarray:
+    """Share of each language in each text of a slice."""
+    if not model.languages:
+        return np.zeros((texts.rows, 0))
+    numbers, bounds, word = _word_types(texts)
+    emission = _scores(model.weights, numbers, bounds)[word]
+    del numbers, bounds, word
+    chance = crf.marginals(emission, model.transition, texts.first)
+    sums = np.stack([row_sums(c, texts.first) for c in chance.T], axis=1)
+    return sums / np.maximum(texts.counts, 1)[:, None]
+
+
 def _languages(column: pa.Array, model: LanguageModel) -> tuple[list[str], list[float]]:
     """Main language and its share for each text of a column."""
     shares = []
     for _, texts in text_slices(column, lower=True):
-        if not model.languages:
-            shares.append(np.zeros((texts.rows, 0)))
-            continue
-        numbers, bounds, word = _word_types(texts)
-        chance = crf.marginals(_scores(model.weights, numbers, bounds)[word], model.transition, texts.first)
-        sums = np.stack([row_sums(c, texts.first) for c in chance.T], axis=1)
-        shares.append(sums / np.maximum(texts.counts, 1)[:, None])
+        shares.append(_shares(texts, model))
+        del texts                                        # before the next slice is made, so that one is held at a time
     names, scores = [], []
     for value, share in zip(column, np.concatenate(shares) if shares else [], strict=True):
         known = len(share) and any(map(str.isalpha, value.as_py() or ""))
@@ -146,7 +154,10 @@ def with_language(documents: DataFrame, model: LanguageModel, text: str = "text"
             found = pa.array(_languages(batch.column(place), model)[0], pa.string())
             columns = batch.columns
             columns[given] = pc.coalesce(columns[given], found.cast(columns[given].type))
-            yield pa.RecordBatch.from_arrays(columns, schema=batch.schema).filter(pc.not_equal(found, UNDETERMINED))
+            known = pa.RecordBatch.from_arrays(columns, schema=batch.schema)
+            for start in range(0, len(known), ROWS_AT_ONCE):                # whole batches of texts would be held twice
+                rows = slice(start, start + ROWS_AT_ONCE)
+                yield known[rows].filter(pc.not_equal(found[rows], UNDETERMINED))
 
     return documents.mapInArrow(run, documents.schema)
 

@@ -38,18 +38,22 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def once_per_process(name: str, make: Callable[[], Any]) -> Any:
-    """What ``make`` returns, made once in this process and kept for its later tasks."""
+def once_per_process(name: str, make: Callable[[], Any], version: Any = None) -> Any:
+    """What ``make`` returns, made once in this process and kept for its later tasks.
+
+    Another ``version`` takes the place of the one before.
+    """
     kept = sys.modules.setdefault("_corpus_task_cache", ModuleType("_corpus_task_cache")).__dict__
-    if name not in kept:
-        kept[name] = make()
-    return kept[name]
+    if name not in kept or kept[name][0] != version:
+        kept.pop(name, None)
+        kept[name] = version, make()
+    return kept[name][1]
 
 
 def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of the base and of its inverse, modulo 2**64."""
-    if size <= 2 * SLICE_BYTES:
-        return once_per_process("powers", lambda: _make_powers(2 * SLICE_BYTES))
+    if size <= SLICE_BYTES:
+        return once_per_process("powers", lambda: _make_powers(SLICE_BYTES))
     return _make_powers(size)
 
 
@@ -64,7 +68,10 @@ def span_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.
     """64-bit hashes of ``values[start:end]`` for many spans, from one running sum."""
     up, down = _powers(len(values))
     total = np.zeros(len(values) + 1, dtype=np.uint64)
-    np.cumsum((values.astype(np.uint64) + np.uint64(1)) * up[:len(values)], out=total[1:])
+    total[1:] = values
+    total[1:] += np.uint64(1)
+    total[1:] *= up[:len(values)]
+    np.cumsum(total[1:], out=total[1:])
     return mix((total[ends] - total[starts]) * down[starts] + (ends - starts).astype(np.uint64))
 
 
