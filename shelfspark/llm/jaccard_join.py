@@ -30,10 +30,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfspark.config import ensure_checkpoint_dir, new_run_dir
+from shelfspark.llm.id_filter import is_marked, marked_slots, slot
 from shelfspark.llm.text import Texts, mix, ranges, span_hashes, text_slices
 from shelfspark.operators.graph import component_roots
 
@@ -44,7 +45,6 @@ SLOT_BITS = 22               # slots that n-grams are counted in, to tell common
 LEAF = 16
 PAIRS_AT_ONCE = 1 << 16
 BITMAPS_AT_ONCE = 1 << 12
-ID_BITS = 26                 # slots of the filter that tells which texts are compared
 STAR_PART = 1000
 
 
@@ -227,8 +227,7 @@ def _sets(size: int, compared: np.ndarray):
     """N-gram sets of the texts whose slot is marked in ``compared``."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            slots = batch.column(1).to_numpy()
-            batch = batch.filter(pa.array((compared[slots >> 3] >> (slots & 7).astype(np.uint8)) & 1 == 1))
+            batch = batch.filter(pa.array(is_marked(compared, batch.column(1).to_numpy())))
             for first, texts in text_slices(batch.column(2), lower=True):
                 hashes, bounds = shingle_sets(texts, size)
                 packed = hashes.view(np.uint8).reshape(-1, 8)[:, 2:].tobytes()      # 48 bits tell two sets' members apart
@@ -239,19 +238,6 @@ def _sets(size: int, compared: np.ndarray):
     return run
 
 
-def _slot() -> Column:
-    return F.pmod(F.xxhash64("id"), F.lit(1 << ID_BITS))
-
-
-def _marked(ids: DataFrame) -> np.ndarray:
-    """A filter of fixed size, whatever the input, in which the slots of all ``ids`` are set."""
-    marked = np.zeros((1 << ID_BITS - 15, 4096), dtype=np.uint8)
-    slots = ids.select(_slot().alias("slot")).groupBy(F.shiftright("slot", 15).alias("part"))
-    for row in slots.agg(F.bitmap_construct_agg(F.col("slot").bitwiseAND(32767)).alias("bits")).collect():
-        marked[row.part] = np.frombuffer(row.bits, dtype=np.uint8)
-    return marked.ravel()
-
-
 def _linked(percent: int):
     """Compare the first text of each star, which comes first, with all others of that star."""
     def members(packed: bytes) -> np.ndarray:
@@ -286,12 +272,12 @@ def _verified(pairs: DataFrame, rows: DataFrame, size: int, percent: int) -> Dat
     stars = (dealt.select(F.col("b").alias("id"), "a", "part")
              .unionByName(dealt.select(F.col("a").alias("id"), "a", "part").distinct())
              .groupBy("id").agg(F.collect_list(F.struct("a", "part")).alias("stars")))
-    compared = rows.sparkSession.sparkContext.broadcast(_marked(stars))
+    compared = rows.sparkSession.sparkContext.broadcast(marked_slots(stars))
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return _sets(size, compared.value)(batches)
 
-    return (rows.select("id", _slot().alias("slot"), "text").mapInArrow(sets, "id long, members binary").join(stars, "id")
+    return (rows.select("id", slot(F.col("id")).alias("slot"), "text").mapInArrow(sets, "id long, members binary").join(stars, "id")
             .select(F.explode("stars").alias("star"), "id", "members").select("star.a", "star.part", "id", "members")
             .repartition("a", "part").sortWithinPartitions("a", "part", "id", F.length("members").desc(), "members")
             .mapInArrow(_linked(percent), "src long, dst long").checkpoint())

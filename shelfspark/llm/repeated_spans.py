@@ -29,6 +29,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from shelfspark.config import ensure_checkpoint_dir
+from shelfspark.llm.id_filter import is_marked, marked_slots, slot
 from shelfspark.llm.text import Texts, mix, ranges, span_hashes, text_slices
 
 WINDOW = 20
@@ -148,12 +150,13 @@ def repeated_spans(documents: DataFrame, key: str = "doc_id", text: str = "text"
 
     pieces = (documents.where(F.col(key).isNotNull())
               .select(F.col(key).cast("long").alias("key"), F.col(text).alias("text")).mapInArrow(bundle, BUNDLE)
-              .repartition("bundle").sortWithinPartitions("bundle").mapInArrow(_meet, PIECE))
+              .repartition("bundle").sortWithinPartitions("bundle").mapInArrow(_meet, PIECE)
+              .withColumn("distance", F.col("source_start") - F.col("start")))
     # Pieces of one path lie on one diagonal: document, source and the distance between both.
-    path = Window.partitionBy("doc", "source", F.col("source_start") - F.col("start")).orderBy("start")
+    path = Window.partitionBy("doc", "source", "distance").orderBy("start")
     opens = F.coalesce(F.col("start") > F.lag(F.col("start") + F.col("n")).over(path), F.lit(True))
     return (pieces.withColumn("opens", opens.cast("int")).withColumn("part", F.sum("opens").over(path))
-            .groupBy("doc", "source", (F.col("source_start") - F.col("start")).alias("distance"), "part")
+            .groupBy("doc", "source", "distance", "part")
             .agg(F.min("start").alias("start"), (F.max(F.col("start") + F.col("n")) - F.min("start") + window - 1).alias("length"))
             .select("doc", "start", "length", "source", (F.col("start") + F.col("distance")).alias("source_start")))
 
@@ -161,7 +164,8 @@ def repeated_spans(documents: DataFrame, key: str = "doc_id", text: str = "text"
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         n_words, n_removed, kept = [], [], []
-        for text, spans in zip(batch.column(1), batch.column(2), strict=True):
+        found = batch.column(2) if batch.num_columns > 2 else pa.nulls(len(batch))
+        for text, spans in zip(batch.column(1), found, strict=True):
             words = (text.as_py() or "").encode().split()
             rest, at = [], 0
             for span in sorted(spans.as_py() or (), key=lambda s: s["start"]):
@@ -178,12 +182,25 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def without_repeats(documents: DataFrame, key: str = "doc_id", text: str = "text", window: int = WINDOW) -> DataFrame:
     """``n_words``, ``n_removed`` and the ``kept`` text (words joined by a space) of every document, by its key."""
+    spark = documents.sparkSession
+    ensure_checkpoint_dir(spark)
     spans = (repeated_spans(documents, key, text, window)
-             .groupBy("doc").agg(F.collect_list(F.struct("start", "length")).alias("spans")))
+             .groupBy("doc").agg(F.collect_list(F.struct("start", "length")).alias("spans")).checkpoint())
+    marked = spark.sparkContext.broadcast(marked_slots(spans, "doc"))
+
+    def chosen(batches: Iterator[pa.RecordBatch], repeating: bool) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(is_marked(marked.value, batch.column(2).to_numpy()) == repeating)).select([0, 1])
+
+    # Only texts that repeat something move to their spans; the others are handled where they are read.
     kind = documents.schema[key].dataType.simpleString()
-    keyed = documents.where(F.col(key).isNotNull()).select(F.col(key).alias("key"), F.col(text).alias("text"))
-    return (keyed.join(spans, F.col("key").cast("long") == F.col("doc"), "left").select("key", "text", "spans")
-            .mapInArrow(_cut, f"key {kind}, n_words long, n_removed long, kept string").withColumnRenamed("key", key))
+    cut = f"key {kind}, n_words long, n_removed long, kept string"
+    keyed = (documents.where(F.col(key).isNotNull())
+             .select(F.col(key).alias("key"), F.col(text).alias("text"), slot(F.col(key).cast("long")).alias("slot")))
+    repeating = (keyed.mapInArrow(lambda batches: chosen(batches, True), f"key {kind}, text string")
+                 .join(spans, F.col("key").cast("long") == F.col("doc"), "left").select("key", "text", "spans").mapInArrow(_cut, cut))
+    others = keyed.mapInArrow(lambda batches: _cut(chosen(batches, False)), cut)
+    return repeating.unionByName(others).withColumnRenamed("key", key)
 
 
 def deduplicated_words(spark: SparkSession, base_dir: str) -> DataFrame:
